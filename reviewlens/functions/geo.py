@@ -30,6 +30,9 @@ def haversine_miles(lat1, lon1, lat2, lon2) -> Column:
     dlmb = F.radians(lon2 - lon1)
     a = (F.pow(F.sin(dphi / 2), 2)
          + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2))
+    # Rounding can push ``a`` a hair above 1 for antipodal points; clamp with
+    # ``when`` so that a NULL input stays NULL.
+    a = F.when(a > 1, F.lit(1.0)).otherwise(a)
     c = 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
     return c * F.lit(EARTH_RADIUS_M) / F.lit(METRES_PER_MILE)
 
