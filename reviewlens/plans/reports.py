@@ -367,3 +367,27 @@ def approx_review_length_quartiles(spark: SparkSession, data_dir: str) -> DataFr
     """Exact count and approximate quartiles of review length per state."""
     return activity.approx_review_length_quartiles(read_table(spark, data_dir, "business"),
                                                    read_table(spark, data_dir, "review"))
+
+
+def vegas_niche_places_export(spark: SparkSession, data_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Niche Las Vegas businesses, written as one CSV data set with a header.
+
+    Returns the exported rows read back from the CSV, in the report's order.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from reviewlens.session import work_path
+    from reviewlens.sources.exports import export_csv, read_exported_csv
+
+    out = out_dir or work_path(spark, "vegas_niche_places")
+    rows = catalog.niche_businesses(read_table(spark, data_dir, "business"))
+    export_csv(rows.coalesce(1), out)
+    schema = T.StructType([
+        T.StructField("categories", T.StringType()), T.StructField("name", T.StringType()),
+        T.StructField("review_count", T.LongType()), T.StructField("city", T.StringType()),
+        T.StructField("state", T.StringType()), T.StructField("stars", T.DoubleType())])
+    back = read_exported_csv(spark, out, schema)
+    return back.orderBy(F.col("review_count").desc(), F.col("name").asc_nulls_last(),
+                        F.col("categories").asc_nulls_last())
