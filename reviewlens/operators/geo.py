@@ -95,11 +95,13 @@ def county_grid(county_edge: DataFrame, cell_deg: float = 0.25) -> tuple[DataFra
 
 def assign_county(points: DataFrame, county_edge: DataFrame, id_col: str = "business_id",
                   cell_deg: float = 0.25, none: str = "0") -> DataFrame:
-    """County code of every point (``id_col, fips``): odd ray crossings mean inside.
+    """Add the county code ``fips`` to every point: odd ray crossings mean inside.
 
-    Holes and islands follow from the parity rule.  The smallest code wins an
-    overlap; a point in no county, or with a missing coordinate, gets ``none``.
-    Polygons crossing the antimeridian must be split by the caller.
+    ``points`` has one row per ``id_col`` with ``latitude`` and ``longitude``;
+    every input row comes back with its other columns and ``fips``.  Holes and
+    islands follow from the parity rule.  The smallest code wins an overlap; a
+    point in no county, or with a missing coordinate, gets ``none``.  Polygons
+    crossing the antimeridian must be split by the caller.
     """
     cells, bands = county_grid(county_edge, cell_deg)
     cells, bands = broadcast_if_small(cells), broadcast_if_small(bands)
@@ -114,10 +116,9 @@ def assign_county(points: DataFrame, county_edge: DataFrame, id_col: str = "busi
            * (F.col("lon2") - F.col("lon1")) / (F.col("lat2") - F.col("lat1"))))
     inside = (crossing.groupBy(id_col, "fips").count()
               .where(F.col("count") % 2 == 1)
-              .groupBy(id_col).agg(F.min("fips").alias("fips")))
-    ids = points.select(id_col).distinct()
-    return ids.join(inside, id_col, "left").select(
-        id_col, F.coalesce(F.col("fips"), F.lit(none)).alias("fips"))
+              .groupBy(id_col).agg(F.min("fips").alias("_fips")))
+    return points.join(inside, id_col, "left").withColumn(
+        "fips", F.coalesce(F.col("_fips"), F.lit(none))).drop("_fips")
 
 
 def totals_by_county(counts: DataFrame, points: DataFrame, county_edge: DataFrame,
@@ -127,10 +128,9 @@ def totals_by_county(counts: DataFrame, points: DataFrame, county_edge: DataFram
     ``counts`` is ``id_col, count`` (already aggregated, so only one row per
     id is geocoded); ids missing from ``points`` are dropped.
     """
-    pts = counts.join(points.select(id_col, "latitude", "longitude"), id_col)
-    codes = assign_county(pts, county_edge, id_col)
-    return (codes.join(counts, id_col).groupBy("fips")
-            .agg(F.sum("count").cast("bigint").alias("count")))
+    located_counts = counts.join(points.select(id_col, "latitude", "longitude"), id_col)
+    coded = assign_county(located_counts, county_edge, id_col)
+    return coded.groupBy("fips").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def choropleth_classes(totals: DataFrame, lo: float = 1.0, hi: float = 12.0,

@@ -49,7 +49,13 @@ def closure_model_input(restaurants: DataFrame, review: DataFrame, miles: float
     base = restaurants.select("business_id", "review_count", "stars", "price",
                               "reviews_per_week", "is_claimed", LABEL)
     joined = base.join(hist, "business_id", "left").join(feats, "business_id", "left")
-    return joined.select("business_id", *FEATURES, LABEL).na.drop("any")
+    return complete_cases(joined)
+
+
+def complete_cases(features: DataFrame, columns: Sequence[str] = FEATURES,
+                   label: str = LABEL, id_col: str = "business_id") -> DataFrame:
+    """Keep the id, the model columns and the label; drop rows missing any of them."""
+    return features.select(id_col, *columns, label).na.drop("any")
 
 
 def _hash(seed: int, id_col: str) -> Column:
@@ -128,15 +134,16 @@ def _estimator(C: float, penalty: str, n: int, max_iter: int = 1000) -> Logistic
         fitIntercept=True, maxIter=max_iter, tol=1e-12, family="binomial")
 
 
-def _assembled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    d = as_double(df, columns).withColumn("label", F.col(LABEL).cast("double"))
+def assemble_features(cases: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the ``features`` vector (booleans as 1.0 / 0.0) and the double ``label``."""
+    d = as_double(cases, columns).withColumn("label", F.col(LABEL).cast("double"))
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(d)
 
 
 def fit_logistic(train: DataFrame, C: float = 1.0, penalty: str = "l2",
                  columns: Sequence[str] = FEATURES) -> dict[str, float]:
     """Fit the C-weighted logistic regression; returns ``{feature: coef, 'intercept': b}``."""
-    data = _assembled(train, columns).select("features", "label")
+    data = assemble_features(train, columns).select("features", "label")
     n = data.count()
     model = _estimator(C, penalty, n).fit(data)
     coefs = dict(zip(columns, model.coefficients.toArray().tolist()))
@@ -221,7 +228,7 @@ def tune_logistic(scaled_split: DataFrame, folds: int = 3,
     candidate wins a tie.
     """
     train = cross_validation_folds(scaled_split, folds)
-    data = _assembled(train, columns).select("features", "label", "fold").cache()
+    data = assemble_features(train, columns).select("features", "label", "fold").cache()
     n = data.count()
     n_fold = n * (folds - 1) / folds
     base = _estimator(1.0, "l2", n)

@@ -85,6 +85,11 @@ def review_word_cloud(review: DataFrame, lexicon: DataFrame, max_words: int = 20
     tagged = tag_words(counts, lexicon).where(F.col("tag").isin(list(tags)) & ~F.col("is_stop"))
     merged = tagged.groupBy(F.lower("word").alias("word")).agg(
         F.sum("count").cast("bigint").alias("count"))
-    top = top_k(merged, max_words, "count", "word")
+    return cloud_weights(merged, max_words)
+
+
+def cloud_weights(word_counts: DataFrame, max_words: int = 200) -> DataFrame:
+    """The ``max_words`` most frequent words (ties by word) with ``weight = count / max``."""
+    top = top_k(word_counts, max_words, "count", "word")
     # At most ``max_words`` rows reach this window.
     return top.withColumn("weight", F.col("count") / F.max("count").over(Window.partitionBy()))

@@ -84,5 +84,6 @@ def read_json_table(spark: SparkSession, path: str,
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    # Timestamps in the feeds carry no zone.
-    return reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
+    # Timestamps in the feeds carry no zone; the date and time are separated
+    # by a space or by 'T'.
+    return reader.option("timestampNTZFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]").json(path)

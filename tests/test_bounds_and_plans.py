@@ -95,3 +95,29 @@ def test_scans_are_pruned_and_filtered(spark):
     out = buf.getvalue()
     assert "EqualTo(state,NV)" in out
     assert "ReadSchema: struct<review_id:string,business_id:string,ingest_ts:timestamp_ntz>" in out
+
+
+def test_json_lines_reader_round_trip(spark, scratch_dir):
+    from reviewlens.sources.tables import read_json_table
+    src = os.path.join(data_root(), "odd")
+    review = read_table(spark, src, "review")
+    out = os.path.join(scratch_dir, "review_json")
+    review.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(out)
+    back = read_json_table(spark, out, "review")
+    assert back.schema == review.schema
+    assert back.exceptAll(review).count() == 0 and review.exceptAll(back).count() == 0
+
+
+def test_json_lines_reader_space_separated_times(spark, scratch_dir):
+    from reviewlens.sources.tables import read_json_table
+    path = os.path.join(scratch_dir, "feed.json")
+    # Two made-up feed rows in the raw delivery format.
+    with open(path, "w") as fh:
+        fh.write('{"review_id": "r1", "stars": 4, "date": "2016-03-09 00:44:23",'
+                 ' "ingest_ts": "2016-03-10T01:00:00"}\n')
+        fh.write('{"review_id": "r2", "text": "Good, food.", "date": "2016-03-09 00:44:23.5"}\n')
+    rows = {r["review_id"]: r for r in read_json_table(spark, path, "review").collect()}
+    assert str(rows["r1"]["date"]) == "2016-03-09 00:44:23"
+    assert str(rows["r1"]["ingest_ts"]) == "2016-03-10 01:00:00"
+    assert rows["r1"]["stars"] == 4.0 and rows["r2"]["text"] == "Good, food."
+    assert rows["r2"]["date"].microsecond == 500000

@@ -87,5 +87,5 @@ def test_point_in_polygon_hole_and_island(spark):
     pts = spark.createDataFrame(
         [("in", 0.25, 0.25), ("hole", 1.0, 1.0), ("island", 20.5, 20.5), ("out", 5.0, 5.0),
          ("null", None, 1.0)], "business_id string, longitude double, latitude double")
-    got = dict(geo.assign_county(pts, e).collect())
+    got = dict(geo.assign_county(pts, e).select("business_id", "fips").collect())
     assert got == {"in": "01001", "hole": "0", "island": "02001", "out": "0", "null": "0"}
