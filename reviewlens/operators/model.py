@@ -127,11 +127,12 @@ def standardize(split: DataFrame, columns: Sequence[str] = FEATURES) -> DataFram
     return d.select(*keep, *out)
 
 
-def _estimator(C: float, penalty: str, n: int, max_iter: int = 1000) -> LogisticRegression:
+def _estimator(C: float, penalty: str, n: int, max_iter: int = 1000,
+               tol: float = 1e-12) -> LogisticRegression:
     return LogisticRegression(
         featuresCol="features", labelCol="label", regParam=1.0 / (C * n),
         elasticNetParam=1.0 if penalty == "l1" else 0.0, standardization=False,
-        fitIntercept=True, maxIter=max_iter, tol=1e-12, family="binomial")
+        fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
 
 
 def assemble_features(cases: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
@@ -231,7 +232,9 @@ def tune_logistic(scaled_split: DataFrame, folds: int = 3,
     data = assemble_features(train, columns).select("features", "label", "fold").cache()
     n = data.count()
     n_fold = n * (folds - 1) / folds
-    base = _estimator(1.0, "l2", n)
+    # Fold fits only rank candidates, so a looser tolerance suffices there;
+    # the refit of the winner below uses the exact settings.
+    base = _estimator(1.0, "l2", n, max_iter=300, tol=1e-8)
     grid_pairs = [(p, c) for p in penalties for c in cs]
     grid = [{base.elasticNetParam: 1.0 if p == "l1" else 0.0, base.regParam: 1.0 / (c * n_fold)}
             for p, c in grid_pairs]
