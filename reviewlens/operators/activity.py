@@ -168,3 +168,34 @@ def approx_review_length_quartiles(business: DataFrame, review: DataFrame,
     return agg.select("state", "n", F.col("_q")[0].cast("int").alias("p25"),
                       F.col("_q")[1].cast("int").alias("p50"),
                       F.col("_q")[2].cast("int").alias("p75"))
+
+
+def checkin_hour_profile(checkin: DataFrame) -> DataFrame:
+    """Visits by ISO weekday (1 = Monday) and hour of day, over all businesses.
+
+    Items that are not a "YYYY-MM-DD HH:MM:SS" time (empty items of a trailing
+    separator) are skipped.  Each business row is expanded and counted in
+    place, and the 168 counters are combined map-side before the shuffle.
+    """
+    visits = checkin.where(F.col("date").isNotNull()).select(
+        F.explode(split_list("date")).alias("item"))
+    ts = F.try_to_timestamp(F.trim("item"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    times = visits.select(ts.alias("ts")).where(F.col("ts").isNotNull())
+    return (times.groupBy((F.weekday("ts") + 1).alias("weekday"), F.hour("ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("visits")))
+
+
+def rating_gap_per_business(business: DataFrame, review: DataFrame) -> DataFrame:
+    """Listed rating against the mean of current review stars, per reviewed business.
+
+    ``gap = review_mean - listed_stars``; businesses without a rated current
+    review are absent.
+    """
+    means = (current_reviews(review, ["business_id", "stars"]).where(F.col("stars").isNotNull())
+             .groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"),
+                                         F.avg("stars").alias("review_mean")))
+    listed = distinct_businesses(business, ["business_id", "stars"]).withColumnRenamed(
+        "stars", "listed_stars")
+    return means.join(listed, "business_id").select(
+        "business_id", "listed_stars", "reviews", "review_mean",
+        (F.col("review_mean") - F.col("listed_stars")).alias("gap"))

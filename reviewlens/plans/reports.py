@@ -391,3 +391,52 @@ def vegas_niche_places_export(spark: SparkSession, data_dir: str,
     back = read_exported_csv(spark, out, schema)
     return back.orderBy(F.col("review_count").desc(), F.col("name").asc_nulls_last(),
                         F.col("categories").asc_nulls_last())
+
+
+def elite_reviewers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers holding elite status in each year."""
+    from reviewlens.operators import reviewers
+    return reviewers.elite_reviewers_per_year(read_table(spark, data_dir, "reviewer"))
+
+
+ELITE_REVIEWERS_PER_YEAR_SQL = """
+WITH fixed AS (
+  SELECT user_id, replace(replace(',' || elite || ',', ',20,20,', ',2020,'),
+                          ',20,20,', ',2020,') AS e
+  FROM reviewer WHERE elite IS NOT NULL),
+items AS (SELECT DISTINCT user_id, TRY_CAST(unnest(string_split(e, ',')) AS INTEGER) AS year
+          FROM fixed)
+SELECT year, count(*) AS reviewers FROM items WHERE year IS NOT NULL GROUP BY year ORDER BY year
+"""
+
+
+def checkin_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-in visits by weekday and hour of day."""
+    return activity.checkin_hour_profile(read_table(spark, data_dir, "checkin"))
+
+
+CHECKIN_HOUR_PROFILE_SQL = """
+WITH items AS (
+  SELECT try_strptime(trim(unnest(regexp_split_to_array(date, ',[ ]|,'))), '%Y-%m-%d %H:%M:%S')
+         AS ts
+  FROM checkin WHERE date IS NOT NULL)
+SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
+       count(*) AS visits
+FROM items WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def rating_gap_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed rating against the mean of current review stars per business."""
+    return activity.rating_gap_per_business(read_table(spark, data_dir, "business"),
+                                            read_table(spark, data_dir, "review"))
+
+
+RATING_GAP_PER_BUSINESS_SQL = f"""
+WITH {CURRENT_REVIEWS_CTE}, {DISTINCT_BUSINESS_CTE},
+m AS (SELECT business_id, count(*) AS reviews, avg(stars) AS review_mean
+      FROM cur WHERE stars IS NOT NULL GROUP BY business_id)
+SELECT m.business_id, b.stars AS listed_stars, m.reviews, m.review_mean,
+       m.review_mean - b.stars AS gap
+FROM m JOIN biz b USING (business_id)
+"""

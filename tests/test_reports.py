@@ -31,6 +31,9 @@ CASES = [
     (R.explode_checkins, R.EXPLODE_CHECKINS_SQL, False),
     (R.business_activity_summary, R.BUSINESS_ACTIVITY_SUMMARY_SQL, False),
     (R.late_arrivals_per_day, R.LATE_ARRIVALS_PER_DAY_SQL, False),
+    (R.elite_reviewers_per_year, R.ELITE_REVIEWERS_PER_YEAR_SQL, True),
+    (R.checkin_hour_profile, R.CHECKIN_HOUR_PROFILE_SQL, False),
+    (R.rating_gap_per_business, R.RATING_GAP_PER_BUSINESS_SQL, False),
 ]
 
 
@@ -41,3 +44,12 @@ def test_job_matches_sql(spark, job, sql, ordered, which):
     import os
     data_dir = os.path.join(data_root(), which)
     compare_with_sql(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+def test_elite_years_split_2020(spark):
+    from reviewlens.operators.reviewers import elite_years
+    df = spark.createDataFrame(
+        [("a", "2019,20,20,2021"), ("b", ""), ("c", None), ("d", "20,20"), ("e", "2020,2020")],
+        "user_id string, elite string")
+    got = sorted((r[0], r[1]) for r in elite_years(df).collect())
+    assert got == [("a", 2019), ("a", 2020), ("a", 2021), ("d", 2020), ("e", 2020)]
