@@ -9,9 +9,7 @@ without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,20 +67,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_path(spark, "curated")``."""
     return "/".join([checkpoint_root(spark), "reviewlens", *parts])
-
-
-def new_run_path(spark: SparkSession, *parts: str) -> str:
-    """A path for one run only, so concurrent runs never share state."""
-    return work_path(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local parent folder; remote file systems create on write."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
