@@ -45,32 +45,43 @@ class CurrentReviewTable:
         return (self.spark.read.schema(LOG_SCHEMA).option("pathGlobFilter", "*.json")
                 .option("recursiveFileLookup", "true").json(f"{self.root}/_log"))
 
-    def committed(self) -> dict[int, str]:
-        """Merged batch ids and their version folders (one small log row per batch)."""
+    def _log_or_none(self) -> DataFrame | None:
         try:
-            rows = self._log().select("batch_id", "path").collect()
+            return self._log()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
-                return {}
+                return None
             raise
-        return {r["batch_id"]: r["path"] for r in rows}
+
+    def latest(self, before: int | None = None) -> tuple[int, str] | None:
+        """``(batch_id, folder)`` of the newest merged batch (below ``before`` if given)."""
+        log = self._log_or_none()
+        if log is None:
+            return None
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        row = log.orderBy(F.col("batch_id").desc()).select("batch_id", "path").first()
+        return (row["batch_id"], row["path"]) if row else None
+
+    def is_merged(self, batch_id: int) -> bool:
+        log = self._log_or_none()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def current(self) -> DataFrame:
         """The table as of the last merged batch (empty before the first)."""
-        done = self.committed()
-        if not done:
+        last = self.latest()
+        if last is None:
             return self.spark.createDataFrame([], REVIEW)
-        return self.spark.read.schema(REVIEW).parquet(done[max(done)])
+        return self.spark.read.schema(REVIEW).parquet(last[1])
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Upsert one batch; returns False when the batch had been merged already."""
-        done = self.committed()
-        if batch_id in done:
+        if self.is_merged(batch_id):
             return False
-        previous = [b for b in done if b < batch_id]
+        previous = self.latest(before=batch_id)
         rows = batch.select(*REVIEW_COLUMNS).where(F.col("review_id").isNotNull())
-        if previous:
-            base = self.spark.read.schema(REVIEW).parquet(done[max(previous)])
+        if previous is not None:
+            base = self.spark.read.schema(REVIEW).parquet(previous[1])
             rows = base.unionByName(rows)
         merged = latest_by_key(rows, "review_id", "ingest_ts", REVIEW_COLUMNS).select(*REVIEW_COLUMNS)
         path = f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"

@@ -77,7 +77,7 @@ def test_upsert_batches_idempotent(spark, feed):
     final = U.upsert_review_feed(spark, live, table_root, max_files_per_trigger=3, checkpoint=ck)
     compare_with_sql(final, src, U.CURRENT_REVIEWS_UPSERT_SQL)
     table = U.CurrentReviewTable(spark, table_root)
-    last = max(table.committed())
+    last = table.latest()[0]
     # Re-merging an already merged batch is skipped.
     assert table.merge(read_table(spark, src, "review"), last) is False
     # Merging the whole feed again as a new batch changes nothing.
