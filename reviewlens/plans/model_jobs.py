@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import model as M
 from reviewlens.plans.feature_jobs import NEIGHBOURHOOD_SQL, REVIEW_HISTORY_SQL
-from reviewlens.session import checkpoint_root, work_path
+from reviewlens.session import cut_lineage, work_path
 from reviewlens.sources.restaurants import read_restaurants
 from reviewlens.sources.tables import read_table
 
@@ -54,9 +54,7 @@ SELECT * FROM m WHERE COLUMNS(*) IS NOT NULL
 
 
 def _checkpointed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    checkpoint_root(spark)
-    cases = model_input_frame(spark, data_dir).checkpoint(eager=True)
-    return M.stratified_split(cases, 0.2, 10)
+    return cut_lineage(M.stratified_split(model_input_frame(spark, data_dir), 0.2, 10))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +144,7 @@ def closure_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _tuned(spark: SparkSession, data_dir: str):
-    scaled = M.standardize(_checkpointed_split(spark, data_dir)).checkpoint(eager=True)
+    scaled = cut_lineage(M.standardize(_checkpointed_split(spark, data_dir)))
     candidates, coefs, best = M.tune_logistic(scaled, folds=3)
     return scaled, candidates, coefs, best
 
@@ -171,10 +169,10 @@ def closure_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     accuracy, precision, recall, F1 and open precision of both models.
     """
     cases = closure_model_input(spark, data_dir)
-    split = M.stratified_split(cases, 0.2, 10).checkpoint(eager=True)
+    split = cut_lineage(M.stratified_split(cases, 0.2, 10))
     base = M.fit_logistic(split.where(~F.col("is_test")), 1.0, "l2")
     base_pred = M.score(split.where(F.col("is_test")), base)
-    scaled = M.standardize(split).checkpoint(eager=True)
+    scaled = cut_lineage(M.standardize(split))
     _, tuned, (penalty, c) = M.tune_logistic(scaled, folds=3)
     tuned_pred = M.score(scaled.where(F.col("is_test")), tuned)
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from the
 # sizes it sees at run time (broadcasting only sides it measured as small),
@@ -67,3 +68,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_path(spark, "curated")``."""
     return "/".join([checkpoint_root(spark), "reviewlens", *parts])
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` once in the shared checkpoint folder and return a frame reading it.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once, not once for the count and again for the files.  The result no
+    longer depends on the original plan, so a lost executor recomputes from
+    the stored files, not from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return stored
