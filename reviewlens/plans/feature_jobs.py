@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import features
 from reviewlens.plans.reports import CURRENT_REVIEWS_CTE
-from reviewlens.session import work_path
+from reviewlens.session import output_path
 from reviewlens.sources.restaurants import FLAT_COLUMNS, flatten_restaurants, read_restaurants
 from reviewlens.sources.tables import read_table
 
 
 def load_restaurants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten restaurant profiles and write them as Parquet; returns the written table."""
-    out = out_dir or work_path(spark, "restaurants_flat")
+    out = out_dir or output_path(spark, "restaurants_flat", data_dir)
     flatten_restaurants(read_table(spark, data_dir, "restaurant")).select(*FLAT_COLUMNS) \
         .write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -91,7 +91,7 @@ FROM e WHERE alias IS NOT NULL GROUP BY alias
 def restaurant_neighbourhood_features(spark: SparkSession, data_dir: str,
                                       out_dir: str | None = None) -> DataFrame:
     """The seven one-mile neighbourhood and chain features, written as a feature table."""
-    out = out_dir or work_path(spark, "restaurant_features")
+    out = out_dir or output_path(spark, "restaurant_features", data_dir)
     features.feature_table(read_restaurants(spark, data_dir), 1.0) \
         .write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

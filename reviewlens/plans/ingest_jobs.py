@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.base import current_reviews
-from reviewlens.session import work_path
+from reviewlens.session import output_path
 from reviewlens.sources.tables import read_table
 
 STATS_SCHEMA = ("table_name string, rows_read bigint, rows_written bigint, "
@@ -39,7 +39,7 @@ def curate_reviews(review: DataFrame) -> DataFrame:
 
 def ingest_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write curated business, review, reviewer and check-in tables; return the counts."""
-    out = out_dir or work_path(spark, "curated")
+    out = out_dir or output_path(spark, "curated", data_dir)
     stats = []
 
     business = read_table(spark, data_dir, "business")

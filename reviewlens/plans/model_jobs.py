@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import model as M
 from reviewlens.plans.feature_jobs import NEIGHBOURHOOD_SQL, REVIEW_HISTORY_SQL
-from reviewlens.session import cut_lineage, work_path
+from reviewlens.session import cut_lineage, output_path
 from reviewlens.sources.restaurants import read_restaurants
 from reviewlens.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def model_input_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def closure_model_input(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Build the model input and write it as Parquet; returns the written table."""
-    out = out_dir or work_path(spark, "closure_model_input")
+    out = out_dir or output_path(spark, "closure_model_input", data_dir)
     model_input_frame(spark, data_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -138,7 +138,7 @@ def closure_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None
     """Score every complete-case restaurant (train and test) and write the scores."""
     split, coefs = _fitted(spark, data_dir)
     scores = M.score(split, coefs).select("business_id", "is_test", "probability", "prediction")
-    out = out_dir or work_path(spark, "closure_risk_scores")
+    out = out_dir or output_path(spark, "closure_risk_scores", data_dir)
     scores.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

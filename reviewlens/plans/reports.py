@@ -8,8 +8,12 @@ SQL over the raw tables and serve as independent checks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reviewlens.operators import activity, catalog
+from reviewlens.operators import activity, catalog, reviewers
+from reviewlens.session import output_path
+from reviewlens.sources.exports import export_csv, read_exported_csv
 from reviewlens.sources.tables import read_table
 
 # Shared SQL fragments: the current version of each review, one row per business.
@@ -375,13 +379,7 @@ def vegas_niche_places_export(spark: SparkSession, data_dir: str,
 
     Returns the exported rows read back from the CSV, in the report's order.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    from reviewlens.session import work_path
-    from reviewlens.sources.exports import export_csv, read_exported_csv
-
-    out = out_dir or work_path(spark, "vegas_niche_places")
+    out = out_dir or output_path(spark, "vegas_niche_places", data_dir)
     rows = catalog.niche_businesses(read_table(spark, data_dir, "business"))
     export_csv(rows.coalesce(1), out)
     schema = T.StructType([
@@ -395,7 +393,6 @@ def vegas_niche_places_export(spark: SparkSession, data_dir: str,
 
 def elite_reviewers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewers holding elite status in each year."""
-    from reviewlens.operators import reviewers
     return reviewers.elite_reviewers_per_year(read_table(spark, data_dir, "reviewer"))
 
 

@@ -9,6 +9,7 @@ without configuration.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark import StorageLevel
@@ -83,3 +84,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     stored = kept.checkpoint(eager=True)
     kept.unpersist()
     return stored
+
+
+def output_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Default output folder of ``job`` run on the tables in ``data_dir``.
+
+    Keyed by the input folder, so runs over different inputs never share an
+    output, while a re-run over the same input replaces its own output.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, job, tag)
