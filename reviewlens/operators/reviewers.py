@@ -1,7 +1,8 @@
 """Reviewer-account statistics from the reviewer table.
 
 Elite years arrive packed as "2014,2015"; the year 2020 is sometimes split
-into "20,20", which is read back as 2020.
+into "20,20", which is read back as 2020.  Friend lists are packed user ids
+joined by ", ", or the word "None".
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.text import split_list
+
 
 def elite_years(reviewer: DataFrame) -> DataFrame:
     """One ``(user_id, year)`` row per distinct elite year of each reviewer."""
@@ -25,3 +28,32 @@ def elite_reviewers_per_year(reviewer: DataFrame) -> DataFrame:
     """Distinct reviewers holding elite status in each year, by year."""
     once = elite_years(reviewer).dropDuplicates(["user_id", "year"])
     return once.groupBy("year").agg(F.count(F.lit(1)).alias("reviewers")).orderBy("year")
+
+
+def friend_edges(reviewer: DataFrame) -> DataFrame:
+    """Distinct ``(user_id, friend_id)`` pairs from the packed friend lists.
+
+    "None" and empty lists give no pairs; empty items are skipped.
+    """
+    listed = reviewer.where(F.col("friends").isNotNull() & (F.col("friends") != "None"))
+    items = listed.select("user_id", F.explode(split_list("friends")).alias("friend_id"))
+    return items.where(F.col("friend_id") != "").dropDuplicates(["user_id", "friend_id"])
+
+
+def friend_degree(reviewer: DataFrame) -> DataFrame:
+    """Per reviewer: listed friends and how many of them are known reviewers.
+
+    Edges are counted per user before any join, and the known-friend test is
+    a semi join against the reviewer ids, so a popular friend id is matched
+    once per edge without gathering its followers anywhere.
+    """
+    edges = friend_edges(reviewer)
+    ids = reviewer.select(F.col("user_id").alias("friend_id")).where(
+        F.col("friend_id").isNotNull()).distinct()
+    per_user = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("friends"))
+    known = (edges.join(ids, "friend_id", "left_semi")
+             .groupBy("user_id").agg(F.count(F.lit(1)).alias("known_friends")))
+    users = reviewer.select("user_id").dropDuplicates(["user_id"])
+    return users.join(per_user, "user_id", "left").join(known, "user_id", "left").select(
+        "user_id", F.coalesce("friends", F.lit(0)).cast("bigint").alias("friends"),
+        F.coalesce("known_friends", F.lit(0)).cast("bigint").alias("known_friends"))

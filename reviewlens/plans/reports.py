@@ -437,3 +437,21 @@ SELECT m.business_id, b.stars AS listed_stars, m.reviews, m.review_mean,
        m.review_mean - b.stars AS gap
 FROM m JOIN biz b USING (business_id)
 """
+
+
+def reviewer_friend_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friends per reviewer and how many of them are known reviewers."""
+    return reviewers.friend_degree(read_table(spark, data_dir, "reviewer"))
+
+
+REVIEWER_FRIEND_DEGREE_SQL = """
+WITH e AS (
+  SELECT DISTINCT user_id, unnest(regexp_split_to_array(friends, ',[ ]|,')) AS friend_id
+  FROM reviewer WHERE friends IS NOT NULL AND friends <> 'None'),
+edges AS (SELECT * FROM e WHERE friend_id <> ''),
+f AS (SELECT user_id, count(*) AS friends,
+             count(*) FILTER (WHERE friend_id IN (SELECT user_id FROM reviewer)) AS known_friends
+      FROM edges GROUP BY user_id)
+SELECT r.user_id, coalesce(f.friends, 0) AS friends, coalesce(f.known_friends, 0) AS known_friends
+FROM (SELECT DISTINCT user_id FROM reviewer) r LEFT JOIN f USING (user_id)
+"""

@@ -34,6 +34,7 @@ CASES = [
     (R.elite_reviewers_per_year, R.ELITE_REVIEWERS_PER_YEAR_SQL, True),
     (R.checkin_hour_profile, R.CHECKIN_HOUR_PROFILE_SQL, False),
     (R.rating_gap_per_business, R.RATING_GAP_PER_BUSINESS_SQL, False),
+    (R.reviewer_friend_degree, R.REVIEWER_FRIEND_DEGREE_SQL, False),
 ]
 
 
@@ -53,3 +54,13 @@ def test_elite_years_split_2020(spark):
         "user_id string, elite string")
     got = sorted((r[0], r[1]) for r in elite_years(df).collect())
     assert got == [("a", 2019), ("a", 2020), ("a", 2021), ("d", 2020), ("e", 2020)]
+
+
+def test_friend_degree_edge_cases(spark):
+    from reviewlens.operators.reviewers import friend_degree
+    # Made-up reviewer ids.
+    df = spark.createDataFrame(
+        [("a", "b, c, zz, b"), ("b", "None"), ("c", ""), ("d", None), ("e", "a,  , c, ")],
+        "user_id string, friends string")
+    got = {r[0]: (r[1], r[2]) for r in friend_degree(df).collect()}
+    assert got == {"a": (3, 2), "b": (0, 0), "c": (0, 0), "d": (0, 0), "e": (3, 2)}
