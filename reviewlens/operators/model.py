@@ -141,12 +141,26 @@ def assemble_features(cases: DataFrame, columns: Sequence[str] = FEATURES) -> Da
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(d)
 
 
+ROWS_PER_TASK = 100_000
+
+
+def sized_for_iterations(data: DataFrame, n: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Merge partitions so each task of an iterative fit holds about ``rows_per_task`` rows.
+
+    Every optimiser iteration is a job over all partitions; hundreds of tiny
+    partitions would make scheduling, not arithmetic, the cost.  Large inputs
+    keep their partitioning.
+    """
+    wanted = max(1, -(-n // rows_per_task))
+    return data.coalesce(wanted) if data.rdd.getNumPartitions() > wanted else data
+
+
 def fit_logistic(train: DataFrame, C: float = 1.0, penalty: str = "l2",
                  columns: Sequence[str] = FEATURES) -> dict[str, float]:
     """Fit the C-weighted logistic regression; returns ``{feature: coef, 'intercept': b}``."""
     data = assemble_features(train, columns).select("features", "label")
     n = data.count()
-    model = _estimator(C, penalty, n).fit(data)
+    model = _estimator(C, penalty, n).fit(sized_for_iterations(data, n))
     coefs = dict(zip(columns, model.coefficients.toArray().tolist()))
     coefs["intercept"] = float(model.intercept)
     return coefs
@@ -229,8 +243,9 @@ def tune_logistic(scaled_split: DataFrame, folds: int = 3,
     candidate wins a tie.
     """
     train = cross_validation_folds(scaled_split, folds)
-    data = assemble_features(train, columns).select("features", "label", "fold").cache()
+    data = assemble_features(train, columns).select("features", "label", "fold")
     n = data.count()
+    data = sized_for_iterations(data, n).cache()
     n_fold = n * (folds - 1) / folds
     # Fold fits only rank candidates, so a looser tolerance suffices there;
     # the refit of the winner below uses the exact settings.

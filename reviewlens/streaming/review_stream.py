@@ -42,29 +42,44 @@ def read_review_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
+# Part of every checkpoint path; raise it when the layout of a job's state
+# changes, so that a new version never resumes an incompatible checkpoint.
+STATE_VERSION = 1
+
+
 def stream_location(spark: SparkSession, job: str, source: str) -> str:
     """Stable checkpoint/result folder for one job reading one source."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return work_path(spark, "streams", job, tag)
+    return work_path(spark, "streams", f"{job}-v{STATE_VERSION}", tag)
 
 
-def run_to_completion(aggregate: DataFrame, location: str, query_name: str) -> str:
+def run_to_completion(aggregate: DataFrame, location: str, query_name: str,
+                      state_partitions: int | None = None) -> str:
     """Run a complete-mode aggregate over everything available; return the result path.
 
     Each micro-batch overwrites the result table with the whole aggregate,
-    which makes a replayed batch harmless.
+    which makes a replayed batch harmless.  The number of state partitions is
+    fixed when a checkpoint is first created; it defaults to the cluster's
+    parallelism, so state spreads over all cores and grows with the cluster.
     """
     result = f"{location}/result"
+    spark = aggregate.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)
 
-    query = (aggregate.writeStream.outputMode("complete")
-             .queryName(query_name)
-             .option("checkpointLocation", f"{location}/checkpoint")
-             .foreachBatch(write)
-             .trigger(availableNow=True)
-             .start())
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = (aggregate.writeStream.outputMode("complete")
+                 .queryName(query_name)
+                 .option("checkpointLocation", f"{location}/checkpoint")
+                 .foreachBatch(write)
+                 .trigger(availableNow=True)
+                 .start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return result
 
