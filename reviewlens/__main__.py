@@ -10,6 +10,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from reviewlens.jobs import all_jobs
 from reviewlens.session import build_session
 
@@ -35,12 +37,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         print(f"unknown job {args.job!r}; see 'python -m reviewlens list'", file=sys.stderr)
         return 2
+    reused = SparkSession.getActiveSession() is not None
     spark = build_session(args.master)
     df = jobs[args.job](spark, args.data_dir)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
     df.show(args.show, truncate=False)
-    spark.stop()
+    if not reused:
+        spark.stop()
     return 0
 
 

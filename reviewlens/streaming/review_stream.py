@@ -33,15 +33,18 @@ def read_review_stream(spark: SparkSession, source: str, max_files_per_trigger:
                        files: str = "*.parquet") -> DataFrame:
     """The review feed as a stream: files matching ``files`` in the folder ``source``.
 
-    Files are taken oldest first; ``max_files_per_trigger`` bounds the size of
-    one micro-batch.
+    Files are taken oldest first; ``max_files_per_trigger`` (default
+    :data:`MAX_FILES_PER_TRIGGER`) bounds the size of one micro-batch.
     """
-    reader = spark.readStream.schema(REVIEW).option("pathGlobFilter", files)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (spark.readStream.schema(REVIEW).option("pathGlobFilter", files)
+              .option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER))
     return reader.parquet(source)
 
 
+# Bound on new files per micro-batch, so that a large backlog is worked off
+# in several batches instead of one.
+MAX_FILES_PER_TRIGGER = 1000
+
 # Part of every checkpoint path; raise it when the layout of a job's state
 # changes, so that a new version never resumes an incompatible checkpoint.
 STATE_VERSION = 1
