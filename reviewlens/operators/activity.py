@@ -135,9 +135,9 @@ def late_arrivals_per_day(review: DataFrame, late_after_days: float = 1.0) -> Da
     ``review_id`` and ``ingest_ts`` are copies, so that is exact.
     """
     rows = review.select("review_id", "ingest_ts", "date").dropDuplicates(["review_id", "ingest_ts"])
-    lateness_s = F.unix_micros(F.col("ingest_ts").cast("timestamp")) - F.unix_micros(
-        F.col("date").cast("timestamp"))
-    lateness_days = lateness_s / F.lit(86400.0 * 1e6)
+    # Difference of the zone-less times themselves, independent of the session zone.
+    lateness_us = F.timestamp_diff("MICROSECOND", F.col("date"), F.col("ingest_ts"))
+    lateness_days = lateness_us / F.lit(86400.0 * 1e6)
     return (rows.withColumn("_late_days", lateness_days)
             .groupBy(F.to_date("ingest_ts").alias("ingest_day"))
             .agg(F.count(F.lit(1)).alias("rows"),

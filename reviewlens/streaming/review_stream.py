@@ -141,7 +141,8 @@ def daily_counts_aggregate(reviews: DataFrame) -> DataFrame:
     """Reviews per event-time day and the sums behind the mean of current stars."""
     versions = reviews.where(F.col("review_id").isNotNull()).select(
         "review_id", "stars",
-        F.unix_micros(F.col("ingest_ts").cast("timestamp")).alias("ingest_us"),
+        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                         F.col("ingest_ts")).alias("ingest_us"),
         F.unix_date(F.to_date("date")).alias("day"))
     deltas = versions.groupBy("review_id").applyInPandasWithState(
         _track_current_version, DELTA_SCHEMA, VERSION_STATE, "append",

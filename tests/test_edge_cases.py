@@ -100,3 +100,16 @@ def test_viewport_bounds_inclusive(spark):
                                 "latitude double, longitude double, count long")
     got = [tuple(r) for r in activity.viewport_points(pts).orderBy("count").collect()]
     assert got == [(36.0, -116.0, 3, 1.5, "3"), (37.0, -114.0, 4, 2.0, "4")]
+
+
+def test_lateness_ignores_session_time_zone(spark):
+    rows = [("r1", None, None, None, 0, 0, 0, None, dt.datetime(2021, 3, 14, 1, 30),
+             dt.datetime(2021, 3, 15, 2, 30))]
+    df = spark.createDataFrame(rows, REV)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = activity.late_arrivals_per_day(df).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got["late_rows"] == 1 and abs(got["max_lateness_days"] - 25 / 24) < 1e-12
