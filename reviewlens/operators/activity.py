@@ -173,13 +173,14 @@ def approx_review_length_quartiles(business: DataFrame, review: DataFrame,
 def checkin_hour_profile(checkin: DataFrame) -> DataFrame:
     """Visits by ISO weekday (1 = Monday) and hour of day, over all businesses.
 
-    Items that are not a "YYYY-MM-DD HH:MM:SS" time (empty items of a trailing
-    separator) are skipped.  Each business row is expanded and counted in
+    Items that are not a time (empty items of a trailing separator) are
+    skipped.  Each business row is expanded and counted in
     place, and the 168 counters are combined map-side before the shuffle.
     """
     visits = checkin.where(F.col("date").isNotNull()).select(
         F.explode(split_list("date")).alias("item"))
-    ts = F.try_to_timestamp(F.trim("item"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    # Read as zone-less times, so the session zone cannot shift an hour.
+    ts = F.trim("item").try_cast("timestamp_ntz")
     times = visits.select(ts.alias("ts")).where(F.col("ts").isNotNull())
     return (times.groupBy((F.weekday("ts") + 1).alias("weekday"), F.hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("visits")))

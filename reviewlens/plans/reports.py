@@ -414,8 +414,7 @@ def checkin_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHECKIN_HOUR_PROFILE_SQL = """
 WITH items AS (
-  SELECT try_strptime(trim(unnest(regexp_split_to_array(date, ',[ ]|,'))), '%Y-%m-%d %H:%M:%S')
-         AS ts
+  SELECT TRY_CAST(trim(unnest(regexp_split_to_array(date, ',[ ]|,'))) AS TIMESTAMP) AS ts
   FROM checkin WHERE date IS NOT NULL)
 SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
        count(*) AS visits
