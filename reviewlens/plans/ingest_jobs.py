@@ -22,7 +22,7 @@ STATS_SCHEMA = ("table_name string, rows_read bigint, rows_written bigint, "
                 "rows_superseded bigint, rows_quarantined bigint")
 
 
-def review_problem(stars: str = "stars", user_id: str = "user_id") -> Column:
+def review_reject_reason(stars: str = "stars", user_id: str = "user_id") -> Column:
     """Why a current review cannot be published, or NULL when it is fine."""
     s = F.col(stars)
     return (F.when(F.col(user_id).isNull(), F.lit("missing user_id"))
@@ -31,10 +31,10 @@ def review_problem(stars: str = "stars", user_id: str = "user_id") -> Column:
 
 
 def curate_reviews(review: DataFrame) -> DataFrame:
-    """Current reviews with a ``problem`` column (NULL for publishable rows)."""
+    """Current reviews with a ``reason`` column (NULL for publishable rows)."""
     cols = [c for c in review.columns if c != "review_id"]
     cur = current_reviews(review, cols).select("review_id", *cols)
-    return cur.withColumn("problem", review_problem())
+    return cur.withColumn("reason", review_reject_reason())
 
 
 def ingest_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,9 +52,9 @@ def ingest_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     r_read = review.count()
     curated = curate_reviews(review).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        curated.where(F.col("problem").isNull()).drop("problem") \
+        curated.where(F.col("reason").isNull()).drop("reason") \
             .write.mode("overwrite").parquet(f"{out}/review")
-        curated.where(F.col("problem").isNotNull()) \
+        curated.where(F.col("reason").isNotNull()) \
             .write.mode("overwrite").parquet(f"{out}/review_quarantine")
     finally:
         curated.unpersist()

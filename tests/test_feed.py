@@ -96,4 +96,4 @@ def test_ingest_counts_and_rerun(spark, which):
     again = ingest_jobs.ingest_source_tables(spark, src, out)
     assert sorted(first.collect()) == sorted(again.collect())
     q = spark.read.parquet(f"{out}/review_quarantine")
-    assert q.where(F.col("problem").isNull()).count() == 0
+    assert q.where(F.col("reason").isNull()).count() == 0
