@@ -236,8 +236,8 @@ def tune_logistic(scaled_split: DataFrame, folds: int = 3,
                   columns: Sequence[str] = FEATURES, parallelism: int = 4):
     """Cross-validated grid search maximising open-class precision, then a refit.
 
-    Returns ``(candidates, best_coefficients)``; ``candidates`` has one row per
-    ``(penalty, C)`` with the mean fold metric and ``is_best``.  Each fold's
+    Returns ``(candidates, best_coefficients, (penalty, C))``; ``candidates``
+    has one row per ``(penalty, C)`` with the mean fold metric and ``is_best``.  Each fold's
     fit uses ``regParam = 1 / (C * n_fold)`` with the average fold size, and
     the refit on all training rows uses ``1 / (C * n_train)``.  The first
     candidate wins a tie.
