@@ -170,22 +170,47 @@ def approx_review_length_quartiles(business: DataFrame, review: DataFrame,
                       F.col("_q")[2].cast("int").alias("p75"))
 
 
-def checkin_hour_profile(checkin: DataFrame) -> DataFrame:
-    """Visits by ISO weekday (1 = Monday) and hour of day, over all businesses.
+def visit_slots(checkin: DataFrame) -> DataFrame:
+    """``business_id, weekday, hour`` per visit (ISO weekday, 1 = Monday).
 
     Items that are not a time (empty items of a trailing separator) are
-    skipped.  Each business row is expanded and counted in
-    place, and the 168 counters are combined map-side before the shuffle.
+    skipped.
     """
     visits = checkin.where(F.col("date").isNotNull()).select(
-        F.explode(split_list("date")).alias("item"))
+        "business_id", F.explode(split_list("date")).alias("item"))
     # Read as zone-less times, so the session zone cannot shift an hour.
     ts = F.trim("item").try_cast("timestamp_ntz")
-    times = visits.select(ts.alias("ts")).where(F.col("ts").isNotNull())
-    return (times.groupBy((F.weekday("ts") + 1).alias("weekday"), F.hour("ts").alias("hour"))
+    times = visits.select("business_id", ts.alias("ts")).where(F.col("ts").isNotNull())
+    return times.select("business_id", (F.weekday("ts") + 1).alias("weekday"),
+                        F.hour("ts").alias("hour"))
+
+
+def checkin_hour_profile(checkin: DataFrame) -> DataFrame:
+    """Visits by ISO weekday and hour of day, over all businesses.
+
+    The 168 counters are combined map-side before the shuffle.
+    """
+    return (visit_slots(checkin).groupBy("weekday", "hour")
             .agg(F.count(F.lit(1)).alias("visits")))
 
 
+def busiest_hour_per_business(checkin: DataFrame) -> DataFrame:
+    """Per business, the weekday and hour with the most visits (ties: earliest slot).
+
+    Visits are first counted per (business, weekday, hour), so each business
+    carries at most 168 rows into the choice of its maximum.
+    """
+    slots = visit_slots(checkin).groupBy("business_id", "weekday", "hour").agg(
+        F.count(F.lit(1)).alias("visits"))
+    rank = F.struct(F.col("visits"), (-(F.col("weekday") * 24 + F.col("hour"))).alias("_early"))
+    best = slots.groupBy("business_id").agg(
+        F.max_by(F.struct("weekday", "hour", "visits"), rank).alias("_best"),
+        F.sum("visits").alias("total_visits"))
+    return best.select("business_id", F.col("_best.weekday").alias("weekday"),
+                       F.col("_best.hour").alias("hour"), F.col("_best.visits").alias("visits"),
+                       F.col("total_visits").cast("bigint").alias("total_visits"))
+
+
 def rating_gap_per_business(business: DataFrame, review: DataFrame) -> DataFrame:
     """Listed rating against the mean of current review stars, per reviewed business.
 

@@ -454,3 +454,25 @@ f AS (SELECT user_id, count(*) AS friends,
 SELECT r.user_id, coalesce(f.friends, 0) AS friends, coalesce(f.known_friends, 0) AS known_friends
 FROM (SELECT DISTINCT user_id FROM reviewer) r LEFT JOIN f USING (user_id)
 """
+
+
+def busiest_hour_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business, its busiest weekday and hour by check-in visits."""
+    return activity.busiest_hour_per_business(read_table(spark, data_dir, "checkin"))
+
+
+BUSIEST_HOUR_PER_BUSINESS_SQL = """
+WITH items AS (
+  SELECT business_id,
+         TRY_CAST(trim(unnest(regexp_split_to_array(date, ',[ ]|,'))) AS TIMESTAMP) AS ts
+  FROM checkin WHERE date IS NOT NULL),
+slots AS (SELECT business_id, CAST(isodow(ts) AS INTEGER) AS weekday,
+                 CAST(hour(ts) AS INTEGER) AS hour, count(*) AS visits
+          FROM items WHERE ts IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY business_id
+                                        ORDER BY visits DESC, weekday, hour) AS rk,
+                  sum(visits) OVER (PARTITION BY business_id) AS total_visits
+           FROM slots)
+SELECT business_id, weekday, hour, visits, CAST(total_visits AS BIGINT) AS total_visits
+FROM ranked WHERE rk = 1
+"""

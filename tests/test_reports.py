@@ -35,6 +35,7 @@ CASES = [
     (R.checkin_hour_profile, R.CHECKIN_HOUR_PROFILE_SQL, False),
     (R.rating_gap_per_business, R.RATING_GAP_PER_BUSINESS_SQL, False),
     (R.reviewer_friend_degree, R.REVIEWER_FRIEND_DEGREE_SQL, False),
+    (R.busiest_hour_per_business, R.BUSIEST_HOUR_PER_BUSINESS_SQL, False),
 ]
 
 
@@ -64,3 +65,13 @@ def test_friend_degree_edge_cases(spark):
         "user_id string, friends string")
     got = {r[0]: (r[1], r[2]) for r in friend_degree(df).collect()}
     assert got == {"a": (3, 2), "b": (0, 0), "c": (0, 0), "d": (0, 0), "e": (3, 2)}
+
+
+def test_busiest_hour_ties_take_earliest_slot(spark):
+    from reviewlens.operators.activity import busiest_hour_per_business
+    # 2024-01-01 is a Monday.
+    df = spark.createDataFrame(
+        [("a", "2024-01-02 10:00:00, 2024-01-01 09:00:00, 2024-01-09 10:59:00, 2024-01-08 09:10:00, "),
+         ("b", ""), ("c", None)], "business_id string, date string")
+    got = {r[0]: tuple(r[1:]) for r in busiest_hour_per_business(df).collect()}
+    assert got == {"a": (1, 9, 2, 4)}
