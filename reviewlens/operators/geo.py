@@ -102,23 +102,35 @@ def assign_county(points: DataFrame, county_edge: DataFrame, id_col: str = "busi
     islands follow from the parity rule.  The smallest code wins an overlap; a
     point in no county, or with a missing coordinate, gets ``none``.  Polygons
     crossing the antimeridian must be split by the caller.
+
+    The points pass once through two broadcast joins (candidate counties by
+    grid cell, then those counties' edges in the point's latitude band) and
+    one aggregation per point, which keeps the crossed codes (a list bounded
+    by the boundary's complexity, not by the data) and picks the smallest code
+    crossed an odd number of times.
     """
     cells, bands = county_grid(county_edge, cell_deg)
-    cells, bands = broadcast_if_small(cells), broadcast_if_small(bands)
+    cells = broadcast_if_small(cells.select(
+        F.col("fips").alias("_fips"), F.col("gx").alias("_gx"), F.col("gy").alias("_gy")))
+    bands = broadcast_if_small(bands.select(
+        F.col("fips").alias("_efips"), F.col("gy").alias("_egy"), "lon1", "lat1", "lon2", "lat2"))
+    keep = points.columns
     g = F.lit(float(cell_deg))
-    pts = located(points.select(id_col, "latitude", "longitude")).select(
-        id_col, F.col("longitude").alias("x"), F.col("latitude").alias("y"),
-        F.floor(F.col("longitude") / g).alias("gx"), F.floor(F.col("latitude") / g).alias("gy"))
-    candidates = pts.join(cells, ["gx", "gy"])
-    crossing = candidates.join(bands, ["fips", "gy"]).where(
-        ((F.col("lat1") > F.col("y")) != (F.col("lat2") > F.col("y")))
-        & (F.col("x") < F.col("lon1") + (F.col("y") - F.col("lat1"))
-           * (F.col("lon2") - F.col("lon1")) / (F.col("lat2") - F.col("lat1"))))
-    inside = (crossing.groupBy(id_col, "fips").count()
-              .where(F.col("count") % 2 == 1)
-              .groupBy(id_col).agg(F.min("fips").alias("_fips")))
-    return points.join(inside, id_col, "left").withColumn(
-        "fips", F.coalesce(F.col("_fips"), F.lit(none))).drop("_fips")
+    x, y = F.col("longitude"), F.col("latitude")
+    ok = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+    pts = points.withColumn("_gx", F.when(ok, F.floor(x / g))).withColumn(
+        "_gy", F.when(ok, F.floor(y / g)))
+    cand = pts.join(cells, ["_gx", "_gy"], "left")
+    crosses = ((F.col("_fips") == F.col("_efips")) & (F.col("_gy") == F.col("_egy"))
+               & ((F.col("lat1") > y) != (F.col("lat2") > y))
+               & (x < F.col("lon1") + (y - F.col("lat1"))
+                  * (F.col("lon2") - F.col("lon1")) / (F.col("lat2") - F.col("lat1"))))
+    crossed = cand.join(bands, crosses, "left")
+    per_point = crossed.groupBy(*keep).agg(
+        F.collect_list(F.when(F.col("_efips").isNotNull(), F.col("_fips"))).alias("_hits"))
+    odd = F.filter(F.array_distinct("_hits"),
+                   lambda f: F.size(F.filter("_hits", lambda h: h == f)) % 2 == 1)
+    return per_point.select(*keep, F.coalesce(F.array_min(odd), F.lit(none)).alias("fips"))
 
 
 def totals_by_county(counts: DataFrame, points: DataFrame, county_edge: DataFrame,
