@@ -44,20 +44,25 @@ def reviews_per_user(review: DataFrame) -> DataFrame:
     return current_reviews(review, ["user_id"]).groupBy("user_id").count()
 
 
+def _active_ids(cur: DataFrame, more_than: int) -> DataFrame:
+    counts = cur.groupBy("user_id").count()
+    return counts.where(F.col("user_id").isNotNull() & (F.col("count") > more_than))
+
+
 def active_users(review: DataFrame, more_than: int = 1000) -> DataFrame:
     """Non-NULL authors with strictly more than ``more_than`` current reviews."""
-    return (reviews_per_user(review)
-            .where(F.col("user_id").isNotNull() & (F.col("count") > more_than)))
+    return _active_ids(current_reviews(review, ["user_id"]), more_than)
 
 
 def active_user_reviews(review: DataFrame, more_than: int = 1000) -> DataFrame:
     """Current reviews written by active users: ``review_id, user_id, business_id``.
 
-    The active-user list is small next to the feed; adaptive execution
-    broadcasts it once it has measured it, otherwise the semi join shuffles.
+    The active-user list and the reviews come from one de-duplication of the
+    feed.  The list is small next to the feed; adaptive execution broadcasts
+    it once it has measured it, otherwise the semi join shuffles.
     """
     cur = current_reviews(review, ["user_id", "business_id"])
-    active = active_users(review, more_than).select("user_id")
+    active = _active_ids(cur, more_than).select("user_id")
     return cur.join(active, "user_id", "left_semi").select("review_id", "user_id", "business_id")
 
 
