@@ -67,7 +67,13 @@ def active_user_reviews(review: DataFrame, more_than: int = 1000) -> DataFrame:
 
 
 def review_locations(business: DataFrame, review: DataFrame) -> DataFrame:
-    """Each current review of an existing business with the business's coordinates."""
+    """Each current review of an existing business with the business's coordinates.
+
+    The output keeps one row per review, so a business holding a large share
+    of the feed is a hot join key on the review side.  The business side has
+    one row per key: adaptive execution broadcasts it when measured small and
+    otherwise splits the skewed review partitions across tasks.
+    """
     cur = current_reviews(review, ["business_id"])
     locs = distinct_businesses(business, ["business_id", "latitude", "longitude"])
     return cur.join(locs, "business_id").select("review_id", "business_id", "latitude", "longitude")
