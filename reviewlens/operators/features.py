@@ -158,6 +158,20 @@ def chain_flag(restaurants: DataFrame, name_col: str = "name_new") -> DataFrame:
         "business_id", F.coalesce(F.col("_n") > 1, F.lit(False)).alias("is_chain"))
 
 
+def chain_branches_within(restaurants: DataFrame, miles: float = 3.0,
+                          name_col: str = "name_new") -> DataFrame:
+    """Unordered pairs of branches of one chain within ``miles`` of each other.
+
+    Branches share an identical non-NULL name.  The chain name joins along
+    with the cube, so only nearby branches of the same chain are ever paired:
+    the output grows with local density, not with the square of a chain.
+    """
+    named = restaurants.where(F.col(name_col).isNotNull())
+    pairs = radius_candidates(named, miles, "business_id", same=[name_col])
+    return pairs.where(F.col("business_id_a") < F.col("business_id_b")).select(
+        name_col, "business_id_a", "business_id_b", "miles")
+
+
 def category_postings(restaurants: DataFrame) -> DataFrame:
     """``alias, business_id`` per list entry: the inverted index in long form."""
     return restaurants.select("business_id", F.explode("aliases").alias("alias")).where(

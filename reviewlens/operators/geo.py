@@ -35,26 +35,29 @@ def located(points: DataFrame, lat: str = "latitude", lon: str = "longitude") ->
 
 
 def radius_candidates(points: DataFrame, miles: float, id_col: str = "business_id",
-                      carry: list[str] | None = None) -> DataFrame:
+                      carry: list[str] | None = None, same: list[str] | None = None) -> DataFrame:
     """Ordered pairs ``(id_a, id_b)`` within ``miles``, self pairs included.
 
-    ``carry`` columns of both sides come along as ``<name>_a`` and ``<name>_b``.
-    Points missing a coordinate are in no pair.
+    ``carry`` columns of both sides come along as ``<name>_a`` and ``<name>_b``;
+    ``same`` columns must be equal on both sides and join along with the cube
+    (for example a chain name).  Points missing a coordinate are in no pair.
     """
     carry = carry or []
-    pts = located(points).select(id_col, "latitude", "longitude", *carry).withColumn(
+    same = same or []
+    pts = located(points).select(id_col, "latitude", "longitude", *carry, *same).withColumn(
         "_cell", cube_cell("latitude", "longitude", miles))
     a = pts.select(
         F.col(id_col).alias(f"{id_col}_a"), F.col("latitude").alias("latitude_a"),
         F.col("longitude").alias("longitude_a"), *[F.col(c).alias(f"{c}_a") for c in carry],
+        *same,
         F.col("_cell.cx").alias("cx"), F.col("_cell.cy").alias("cy"), F.col("_cell.cz").alias("cz"))
     b = pts.select(
         F.col(id_col).alias(f"{id_col}_b"), F.col("latitude").alias("latitude_b"),
         F.col("longitude").alias("longitude_b"), *[F.col(c).alias(f"{c}_b") for c in carry],
-        F.explode(neighbour_cells("_cell")).alias("_n")).select(
+        *same, F.explode(neighbour_cells("_cell")).alias("_n")).select(
         "*", F.col("_n.cx").alias("cx"), F.col("_n.cy").alias("cy"),
         F.col("_n.cz").alias("cz")).drop("_n")
-    joined = a.join(b, ["cx", "cy", "cz"]).drop("cx", "cy", "cz")
+    joined = a.join(b, ["cx", "cy", "cz", *same]).drop("cx", "cy", "cz")
     with_d = pair_distances(joined)
     return with_d.where(F.col("miles") <= F.lit(float(miles)))
 

@@ -176,3 +176,26 @@ p AS (
 SELECT business_id_a, business_id_b, alias, CAST(matches AS BIGINT) AS matches FROM p
 WHERE 2 * 6371000e0 * atan2(sqrt(h), sqrt(1 - h)) / 1609.34e0 <= 1
 """
+
+
+def chain_branches_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of branches of the same chain within three miles, with the distance."""
+    return features.chain_branches_within(read_restaurants(spark, data_dir), 3.0)
+
+
+CHAIN_BRANCHES_WITHIN_RADIUS_SQL = """
+WITH r AS (SELECT business_id, name_new, coordinates.latitude AS lat,
+                  coordinates.longitude AS lon
+           FROM restaurant
+           WHERE name_new IS NOT NULL AND coordinates.latitude IS NOT NULL
+             AND coordinates.longitude IS NOT NULL),
+p AS (SELECT a.name_new, a.business_id AS business_id_a, b.business_id AS business_id_b,
+             pow(sin(radians(b.lat - a.lat) / 2), 2)
+             + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)
+             AS h
+      FROM r a JOIN r b ON a.name_new = b.name_new AND a.business_id < b.business_id),
+d AS (SELECT name_new, business_id_a, business_id_b,
+             2 * 6371000e0 * atan2(sqrt(least(h, 1e0)), sqrt(1 - least(h, 1e0))) / 1609.34e0 AS miles
+      FROM p)
+SELECT * FROM d WHERE miles <= 3
+"""

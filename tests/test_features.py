@@ -23,6 +23,7 @@ CASES = [
     (J.chain_flag, J.CHAIN_FLAG_SQL),
     (J.category_index, J.CATEGORY_INDEX_SQL),
     (J.review_history, J.REVIEW_HISTORY_SQL),
+    (J.chain_branches_within_radius, J.CHAIN_BRANCHES_WITHIN_RADIUS_SQL),
 ]
 
 
@@ -106,3 +107,16 @@ def test_review_history_single_day_has_no_trend(spark):
     assert h["b"]["median_of_stars"] == 3.0 and h["b"]["std_of_stars"] == 1.0
     assert math.isclose(h["b"]["reactions_per_week"], 2 / (31 / 7))
     assert h["c"]["oldest_review"] == 61
+
+
+def test_chain_branches_within_radius(spark):
+    df = spark.createDataFrame([
+        ("a", "Chain", None, 1, None, 1.0, 40.0, -80.0, []),
+        ("b", "Chain", None, 1, None, 1.0, 40.01, -80.0, []),
+        ("c", "Chain", None, 1, None, 1.0, 41.0, -80.0, []),
+        ("d", "chain", None, 1, None, 1.0, 40.0, -80.0, []),
+        ("e", None, None, 1, None, 1.0, 40.0, -80.0, []),
+        ("f", "Chain", None, 1, None, 1.0, None, -80.0, []),
+    ], FLAT)
+    got = [(r[0], r[1], r[2]) for r in features.chain_branches_within(df, 3.0).collect()]
+    assert got == [("Chain", "a", "b")]
