@@ -122,19 +122,27 @@ def _track_current_version(key: tuple, batches: Iterator[pd.DataFrame],
     version retracts the old contribution and adds its own; an older or
     repeated row changes nothing.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["ingest_us"].idxmax()]
-    new_ts, new_day = int(newest["ingest_us"]), int(newest["day"])
-    new_stars = None if pd.isna(newest["stars"]) else float(newest["stars"])
-    deltas = []
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    i = int(rows["ingest_us"].to_numpy().argmax())
+    new_ts, new_day = int(rows["ingest_us"].iat[i]), int(rows["day"].iat[i])
+    stars = rows["stars"].iat[i]
+    new_stars = None if pd.isna(stars) else float(stars)
+    days, counts, sums, rated = [], [], [], []
     if state.exists:
         old_ts, old_stars, old_day = state.get
         if new_ts <= old_ts:
             return
-        deltas.append((old_day, -1, -(old_stars or 0.0), -(0 if old_stars is None else 1)))
-    deltas.append((new_day, 1, new_stars or 0.0, 0 if new_stars is None else 1))
+        days.append(old_day)
+        counts.append(-1)
+        sums.append(-(old_stars or 0.0))
+        rated.append(0 if old_stars is None else -1)
+    days.append(new_day)
+    counts.append(1)
+    sums.append(new_stars or 0.0)
+    rated.append(0 if new_stars is None else 1)
     state.update((new_ts, new_stars, new_day))
-    yield pd.DataFrame(deltas, columns=["day", "d_reviews", "d_star_sum", "d_star_n"])
+    yield pd.DataFrame({"day": days, "d_reviews": counts, "d_star_sum": sums, "d_star_n": rated})
 
 
 def daily_counts_aggregate(reviews: DataFrame) -> DataFrame:
