@@ -5,9 +5,6 @@ import pytest
 
 from reviewlens.session import build_session
 
-TABLES = ["business", "review", "reviewer", "checkin", "restaurant", "county_edge", "lexicon"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
