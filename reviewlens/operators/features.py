@@ -172,6 +172,20 @@ def chain_branches_within(restaurants: DataFrame, miles: float = 3.0,
         name_col, "business_id_a", "business_id_b", "miles")
 
 
+def category_closure_rates(restaurants: DataFrame) -> DataFrame:
+    """Per category alias: restaurants listing it, how many are closed, the closed share.
+
+    A restaurant counts once per alias however often the alias repeats in its
+    list; the counts are combined map-side, so a common alias is no hot spot.
+    """
+    items = restaurants.select(
+        "business_id", "is_closed", F.explode(F.array_distinct("aliases")).alias("alias"))
+    agg = items.where(F.col("alias").isNotNull()).groupBy("alias").agg(
+        F.count(F.lit(1)).alias("restaurants"),
+        F.count_if(F.col("is_closed")).alias("closed"))
+    return agg.withColumn("closed_share", F.col("closed") / F.col("restaurants"))
+
+
 def category_postings(restaurants: DataFrame) -> DataFrame:
     """``alias, business_id`` per list entry: the inverted index in long form."""
     return restaurants.select("business_id", F.explode("aliases").alias("alias")).where(

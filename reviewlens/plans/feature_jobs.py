@@ -199,3 +199,17 @@ d AS (SELECT name_new, business_id_a, business_id_b,
       FROM p)
 SELECT * FROM d WHERE miles <= 3
 """
+
+
+def category_closure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed share of restaurants per category alias."""
+    return features.category_closure_rates(read_restaurants(spark, data_dir))
+
+
+CATEGORY_CLOSURE_RATES_SQL = """
+WITH e AS (SELECT DISTINCT business_id, is_closed, unnest(categories_new).alias AS alias
+           FROM restaurant)
+SELECT alias, count(*) AS restaurants, count(*) FILTER (WHERE is_closed) AS closed,
+       count(*) FILTER (WHERE is_closed) / count(*) AS closed_share
+FROM e WHERE alias IS NOT NULL GROUP BY alias
+"""

@@ -24,6 +24,7 @@ CASES = [
     (J.category_index, J.CATEGORY_INDEX_SQL),
     (J.review_history, J.REVIEW_HISTORY_SQL),
     (J.chain_branches_within_radius, J.CHAIN_BRANCHES_WITHIN_RADIUS_SQL),
+    (J.category_closure_rates, J.CATEGORY_CLOSURE_RATES_SQL),
 ]
 
 
@@ -120,3 +121,13 @@ def test_chain_branches_within_radius(spark):
     ], FLAT)
     got = [(r[0], r[1], r[2]) for r in features.chain_branches_within(df, 3.0).collect()]
     assert got == [("Chain", "a", "b")]
+
+
+def test_category_closure_rates_counts_each_restaurant_once(spark):
+    df = spark.createDataFrame(
+        [("a", True, ["x", "x", None]), ("b", False, ["x"]), ("c", True, []), ("d", False, None)],
+        "business_id string, is_closed boolean, aliases array<string>")
+    got = {r[0]: tuple(r[1:]) for r in features.category_closure_rates(
+        df.fillna({"business_id": ""}).selectExpr("business_id", "is_closed",
+                                                  "coalesce(aliases, array()) AS aliases")).collect()}
+    assert got == {"x": (2, 1, 0.5)}
