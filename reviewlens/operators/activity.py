@@ -236,3 +236,22 @@ def rating_gap_per_business(business: DataFrame, review: DataFrame) -> DataFrame
     return means.join(listed, "business_id").select(
         "business_id", "listed_stars", "reviews", "review_mean",
         (F.col("review_mean") - F.col("listed_stars")).alias("gap"))
+
+
+def state_reviews_per_year(business: DataFrame, review: DataFrame) -> DataFrame:
+    """Current reviews of existing businesses per business state and review year.
+
+    Reviews are first summed per (business, year), so the join with the
+    business table sees at most one row per business and year; ``avg_stars``
+    is the mean of the non-NULL stars.  NULL state is its own group.
+    """
+    cur = current_reviews(review, ["business_id", "stars", "date"])
+    per_business = cur.groupBy("business_id", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum"),
+        F.count("stars").alias("star_n"))
+    states = distinct_businesses(business, ["business_id", "state"])
+    agg = per_business.join(states, "business_id").groupBy("state", "year").agg(
+        F.sum("n").cast("bigint").alias("reviews"), F.sum("star_sum").alias("_s"),
+        F.sum("star_n").alias("_k"))
+    return agg.select("state", "year", "reviews",
+                      F.when(F.col("_k") > 0, F.col("_s") / F.col("_k")).alias("avg_stars"))

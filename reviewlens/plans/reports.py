@@ -476,3 +476,18 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY business_id
 SELECT business_id, weekday, hour, visits, CAST(total_visits AS BIGINT) AS total_visits
 FROM ranked WHERE rk = 1
 """
+
+
+def state_reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reviews and mean stars per business state and review year."""
+    return activity.state_reviews_per_year(read_table(spark, data_dir, "business"),
+                                           read_table(spark, data_dir, "review"))
+
+
+STATE_REVIEWS_PER_YEAR_SQL = f"""
+WITH {CURRENT_REVIEWS_CTE}, {DISTINCT_BUSINESS_CTE}
+SELECT b.state, CAST(year(cur.date) AS INTEGER) AS year, count(*) AS reviews,
+       avg(cur.stars) AS avg_stars
+FROM cur JOIN biz b USING (business_id)
+GROUP BY b.state, year(cur.date)
+"""

@@ -36,6 +36,7 @@ CASES = [
     (R.rating_gap_per_business, R.RATING_GAP_PER_BUSINESS_SQL, False),
     (R.reviewer_friend_degree, R.REVIEWER_FRIEND_DEGREE_SQL, False),
     (R.busiest_hour_per_business, R.BUSIEST_HOUR_PER_BUSINESS_SQL, False),
+    (R.state_reviews_per_year, R.STATE_REVIEWS_PER_YEAR_SQL, False),
 ]
 
 
