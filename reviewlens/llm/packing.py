@@ -34,8 +34,12 @@ GRAIN = 4
 TOLERANCE = 0.001
 
 
-def _best_pattern(sizes: np.ndarray, prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
-    """The multiset of sizes within ``room`` with the highest total price."""
+def _good_patterns(sizes: np.ndarray, prices: np.ndarray, room: int) -> list[np.ndarray]:
+    """For every size, the pattern worth most that has it, if it is worth more than a sequence.
+
+    Knapsack by dynamic programming: ``value[w]`` is the most that fits in ``w``.
+    The most valuable pattern of all comes first.
+    """
     value, choice = np.zeros(room + 1), np.full(room + 1, -1)
     for w in range(1, room + 1):
         value[w] = value[w - 1]
@@ -45,14 +49,41 @@ def _best_pattern(sizes: np.ndarray, prices: np.ndarray, room: int) -> tuple[flo
             best = int(worth.argmax())
             if worth[best] > value[w] + 1e-12:
                 value[w], choice[w] = worth[best], best
-    counts, w = np.zeros(len(sizes), np.int64), room
-    while w > 0:
-        if choice[w] < 0:
-            w -= 1
-        else:
-            counts[choice[w]] += 1
-            w -= int(sizes[choice[w]])
-    return float(value[room]), counts
+    worth = prices + value[room - sizes]
+    found = []
+    for i in np.argsort(-worth, kind="stable"):
+        if worth[i] <= 1 + TOLERANCE:
+            break
+        counts, w = np.zeros(len(sizes), np.int64), room - int(sizes[i])
+        counts[i] = 1
+        while w > 0:
+            if choice[w] < 0:
+                w -= 1
+            else:
+                counts[choice[w]] += 1
+                w -= int(sizes[choice[w]])
+        found.append(counts)
+    return found
+
+
+def fractional_plan(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Solve the linear program: patterns (columns), how often to use each, and the price of each size."""
+    patterns = np.diag(room // sizes)
+    inverse = np.diag(1.0 / np.diag(patterns))
+    times = inverse @ demand
+    while found := _good_patterns(sizes, inverse.sum(axis=0), room):
+        for pattern in found:
+            change = inverse @ pattern
+            if change.sum() <= 1 + TOLERANCE:  # its worth at the prices by now
+                continue
+            ratio = np.where(change > 1e-9, times / np.where(change > 1e-9, change, 1), np.inf)
+            out = int(ratio.argmin())
+            step = inverse[out] / change[out]
+            inverse = inverse - np.outer(change, step)
+            inverse[out] = step
+            patterns[:, out] = pattern
+            times = np.maximum(inverse @ demand, 0)
+    return patterns, times, inverse.sum(axis=0)
 
 
 def plan_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tuple[np.ndarray, int]]:
@@ -61,23 +92,10 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tupl
     ``sizes`` ascend and are at most ``room``.
     """
     sizes, left = np.asarray(sizes, np.int64), np.asarray(demand, np.int64).copy()
-    patterns = np.diag(room // sizes)  # one column per pattern in use
-    inverse = np.diag(1.0 / np.diag(patterns)) if len(sizes) else np.zeros((0, 0))
-    times = inverse @ left
-    while len(sizes):
-        prices = inverse.sum(axis=0)
-        worth, pattern = _best_pattern(sizes, prices, room)
-        if worth <= 1 + TOLERANCE:
-            break
-        change = inverse @ pattern
-        ratio = np.where(change > 1e-9, times / np.where(change > 1e-9, change, 1), np.inf)
-        out = int(ratio.argmin())
-        step = inverse[out] / change[out]
-        inverse = inverse - np.outer(change, step)
-        inverse[out] = step
-        patterns[:, out] = pattern
-        times = np.maximum(inverse @ left, 0)
+    if not len(sizes):
+        return []
     plan = []
+    patterns, times, _ = fractional_plan(sizes, left, room)
     for pattern, n in zip(patterns.T, np.floor(times + 1e-9).astype(np.int64)):
         n = min([int(n), *(left[pattern > 0] // pattern[pattern > 0]).tolist()])
         if n > 0:
