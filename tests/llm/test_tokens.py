@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reviewlens.llm import sequence_files
-from reviewlens.llm.packing import pack_documents, plan_patterns
+from reviewlens.llm.packing import TOLERANCE, fractional_plan, pack_documents, plan_patterns
 from reviewlens.llm.sequence_files import read_sequences, write_sequences
 from reviewlens.llm.tokens import Encoder, tokenizer_file
 
@@ -41,16 +41,21 @@ def test_pieces_give_the_ids_of_whole_random_texts(texts):
         same_ids(name, texts)
 
 
-def fewest_sequences(sizes, demand, room):
-    """Lower bound: pieces above half a sequence don't share one, small ones fill their gaps."""
-    best = 0
-    for small in range(room // 2 + 1):
-        alone = demand[sizes > room - small].sum()
-        half = (2 * sizes > room) & (sizes <= room - small)
-        rest = (sizes >= small) & (2 * sizes <= room)
-        gaps = (demand[half] * (room - sizes[half])).sum()
-        best = max(best, alone + demand[half].sum() + max(0, -(-((sizes * demand)[rest].sum() - gaps) // room)))
-    return best
+def all_patterns(sizes, room):
+    if not len(sizes):
+        return [()]
+    return [(n, *rest) for n in range(room // sizes[0] + 1) for rest in all_patterns(sizes[1:], room - n * sizes[0])]
+
+
+def test_no_pattern_is_worth_more_than_a_sequence_at_the_final_prices():
+    """By duality the plan is then optimal but for the tolerance."""
+    rng = random.Random(6)
+    for _ in range(20):
+        sizes = np.array(sorted(rng.sample(range(2, 25), 7)))
+        demand = np.array([rng.randint(1, 5000) for _ in sizes])
+        _, times, prices = fractional_plan(sizes, demand, 24)
+        assert (np.array(all_patterns(sizes, 24)) @ prices).max() <= 1 + 2 * TOLERANCE
+        assert abs(times.sum() - prices @ demand) < 1e-6 * times.sum()
 
 
 def test_patterns_cover_the_demand_near_the_bound():
@@ -61,7 +66,7 @@ def test_patterns_cover_the_demand_near_the_bound():
         plan = plan_patterns(sizes, demand, room)
         assert (sum(p * k for p, k in plan) == demand).all()
         assert all((p * sizes).sum() <= room for p, _ in plan)
-        assert sum(k for _, k in plan) <= 1.005 * fewest_sequences(sizes, demand, room) + len(sizes)
+        assert sum(k for _, k in plan) <= fractional_plan(sizes, demand, room)[1].sum() + len(sizes)
 
 
 def documents(spark):
