@@ -170,8 +170,9 @@ def approx_review_length_quartiles(business: DataFrame, review: DataFrame,
     Length is in Unicode code points.  ``percentile_approx`` keeps a mergeable
     sketch per state, so rank error is at most ``1 / accuracy`` of n.
     """
-    cur = current_reviews(review, ["business_id", "text"]).where(F.col("text").isNotNull())
-    lengths = cur.select("business_id", F.char_length("text").alias("len"))
+    # The length is taken first, so that no text is shuffled.
+    sized = review.select("review_id", "ingest_ts", "business_id", F.char_length("text").alias("len"))
+    lengths = current_reviews(sized, ["business_id", "len"]).where(F.col("len").isNotNull())
     states = distinct_businesses(business, ["business_id", "state"])
     q = F.percentile_approx("len", [0.25, 0.5, 0.75], accuracy)
     agg = lengths.join(states, "business_id").groupBy("state").agg(

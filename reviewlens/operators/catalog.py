@@ -41,9 +41,9 @@ def niche_businesses(business: DataFrame, city: str = "Las Vegas", stars_above:
     """
     lo, hi = reviews
     cols = ["categories", "name", "review_count", "city", "state", "stars"]
-    picked = distinct_businesses(business, cols + ["is_open"]).where(
+    picked = distinct_businesses(business.where(
         (F.col("city") == F.lit(city)) & (F.col("stars") > F.lit(float(stars_above)))
-        & (F.col("is_open") == 1) & (F.col("review_count") > lo) & (F.col("review_count") < hi))
+        & (F.col("is_open") == 1) & (F.col("review_count") > lo) & (F.col("review_count") < hi)), cols)
     ordered = picked.select(*cols).orderBy(
         F.col("review_count").desc(), F.col("name").asc_nulls_last(),
         F.col("categories").asc_nulls_last())
@@ -81,8 +81,8 @@ def businesses_by_state(business: DataFrame) -> DataFrame:
 
 
 def _matching(business: DataFrame, category: str) -> DataFrame:
-    b = distinct_businesses(business, ["business_id", "state", "categories"])
-    return b.where(category_match("categories", category))
+    # Repeated rows are copies, so filtering first is the same, and it happens in the scan.
+    return distinct_businesses(business.where(F.col("categories").contains(category)), ["business_id", "state"])
 
 
 def category_total(business: DataFrame, category: str = "Bar") -> DataFrame:

@@ -78,9 +78,8 @@ def county_grid(county_edge: DataFrame, cell_deg: float = 0.25) -> tuple[DataFra
     the edge spans.  Horizontal edges never cross an eastward ray and are
     left out.  Both tables grow with the boundary data, not with the points.
     """
-    edges = (county_edge.dropDuplicates(["fips", "lat1", "lon1"])
-             .where(F.col("lat1") != F.col("lat2"))
-             .select("fips", "lon1", "lat1", "lon2", "lat2"))
+    edges = (county_edge.where(F.col("lat1") != F.col("lat2"))
+             .select("fips", "lon1", "lat1", "lon2", "lat2").distinct())
     g = F.lit(float(cell_deg))
     boxes = county_edge.groupBy("fips").agg(
         F.min(F.least("lon1", "lon2")).alias("x0"), F.max(F.greatest("lon1", "lon2")).alias("x1"),

@@ -21,7 +21,7 @@ def elite_years(reviewer: DataFrame) -> DataFrame:
     items = reviewer.where(F.col("elite").isNotNull()).select(
         "user_id", F.explode(F.array_distinct(F.split(fixed, ","))).alias("item"))
     return items.where(F.col("item") != "").select(
-        "user_id", F.col("item").cast("int").alias("year")).where(F.col("year").isNotNull())
+        "user_id", F.col("item").try_cast("int").alias("year")).where(F.col("year").isNotNull())
 
 
 def elite_reviewers_per_year(reviewer: DataFrame) -> DataFrame:

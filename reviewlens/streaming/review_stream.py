@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import hashlib
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,14 +31,13 @@ from reviewlens.session import work_path
 from reviewlens.sources.tables import REVIEW
 
 
-def read_review_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                       files: str = "*.parquet") -> DataFrame:
-    """The review feed as a stream: files matching ``files`` in the folder ``source``.
+def read_review_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The review feed as a stream: the Parquet files in the folder or pattern ``source``.
 
     Files are taken oldest first; ``max_files_per_trigger`` (default
     :data:`MAX_FILES_PER_TRIGGER`) bounds the size of one micro-batch.
     """
-    reader = (spark.readStream.schema(REVIEW).option("pathGlobFilter", files)
+    reader = (spark.readStream.schema(REVIEW)
               .option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER))
     return reader.parquet(source)
 
@@ -47,13 +48,42 @@ MAX_FILES_PER_TRIGGER = 1000
 
 # Part of every checkpoint path; raise it when the layout of a job's state
 # changes, so that a new version never resumes an incompatible checkpoint.
-STATE_VERSION = 1
+STATE_VERSION = 2
+
+
+FILE_LOG = "run string, started timestamp, path string, length long, modificationTime timestamp"
+
+
+def review_table(data_dir: str) -> str:
+    """The review table as a stream source; the pattern fits a single file and a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{{review.parquet}}"
 
 
 def stream_location(spark: SparkSession, job: str, source: str) -> str:
-    """Stable checkpoint/result folder for one job reading one source."""
+    """Checkpoint and result folder for one job reading one source.
+
+    It stays the same while files are only added.  If a file seen before has
+    changed or gone, the source was replaced, and the job starts afresh in a
+    new folder.
+    """
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return work_path(spark, "streams", f"{job}-v{STATE_VERSION}", tag)
+    root = work_path(spark, "streams", f"{job}-v{STATE_VERSION}", tag)
+    now = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
+    run, seen = None, None
+    try:
+        log = spark.read.schema(FILE_LOG).parquet(f"{root}/files")
+        last = log.orderBy(F.col("started").desc()).select("run").first()
+        if last:
+            seen = log.where(F.col("run") == last["run"]).select("path", "length", "modificationTime")
+            run = last["run"] if seen.exceptAll(now).isEmpty() else None
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    added = now if run is None else now.exceptAll(seen)
+    run = run or uuid.uuid4().hex[:12]
+    added = added.select(F.lit(run).alias("run"), F.current_timestamp().alias("started"), "*")
+    added.coalesce(1).write.mode("append").parquet(f"{root}/files")
+    return f"{root}/{run}"
 
 
 def run_to_completion(aggregate: DataFrame, location: str, query_name: str,
@@ -95,11 +125,10 @@ def business_totals_aggregate(reviews: DataFrame) -> DataFrame:
 
 
 def stream_business_totals(spark: SparkSession, source: str, location: str | None = None,
-                           max_files_per_trigger: int | None = None,
-                           files: str = "*.parquet") -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running review count per business from the feed folder ``source``."""
-    loc = location or stream_location(spark, "business_totals", f"{source}/{files}")
-    agg = business_totals_aggregate(read_review_stream(spark, source, max_files_per_trigger, files))
+    loc = location or stream_location(spark, "business_totals", source)
+    agg = business_totals_aggregate(read_review_stream(spark, source, max_files_per_trigger))
     result = run_to_completion(agg, loc, "review_business_totals")
     return spark.read.schema("business_id string, reviews bigint").parquet(result)
 
@@ -161,11 +190,10 @@ def daily_counts_aggregate(reviews: DataFrame) -> DataFrame:
 
 
 def stream_daily_counts(spark: SparkSession, source: str, location: str | None = None,
-                        max_files_per_trigger: int | None = None,
-                        files: str = "*.parquet") -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Reviews written per calendar day (event time), late arrivals included."""
-    loc = location or stream_location(spark, "daily_counts", f"{source}/{files}")
-    agg = daily_counts_aggregate(read_review_stream(spark, source, max_files_per_trigger, files))
+    loc = location or stream_location(spark, "daily_counts", source)
+    agg = daily_counts_aggregate(read_review_stream(spark, source, max_files_per_trigger))
     result = run_to_completion(agg, loc, "review_daily_counts")
     sums = spark.read.schema("day int, reviews long, star_sum double, star_n long").parquet(result)
     return sums.where(F.col("reviews") > 0).select(
@@ -182,28 +210,27 @@ def word_counts_aggregate(reviews: DataFrame) -> DataFrame:
 
 
 def stream_word_counts(spark: SparkSession, source: str, location: str | None = None,
-                       max_files_per_trigger: int | None = None,
-                       files: str = "*.parquet") -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Running token frequencies of the review text stream."""
-    loc = location or stream_location(spark, "word_counts", f"{source}/{files}")
-    agg = word_counts_aggregate(read_review_stream(spark, source, max_files_per_trigger, files))
+    loc = location or stream_location(spark, "word_counts", source)
+    agg = word_counts_aggregate(read_review_stream(spark, source, max_files_per_trigger))
     result = run_to_completion(agg, loc, "review_word_counts")
     return spark.read.schema("word string, count bigint").parquet(result)
 
 
 def review_stream_business_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running reviews per business over the review table read as a stream."""
-    return stream_business_totals(spark, data_dir, files="review.parquet")
+    return stream_business_totals(spark, review_table(data_dir))
 
 
 def review_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per event-time day over the review table read as a stream."""
-    return stream_daily_counts(spark, data_dir, files="review.parquet")
+    return stream_daily_counts(spark, review_table(data_dir))
 
 
 def review_stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token frequencies over the review table read as a stream."""
-    return stream_word_counts(spark, data_dir, files="review.parquet")
+    return stream_word_counts(spark, review_table(data_dir))
 
 
 REVIEW_STREAM_BUSINESS_TOTALS_SQL = """

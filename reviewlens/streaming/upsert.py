@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.base import latest_by_key
 from reviewlens.sources.tables import REVIEW
-from reviewlens.streaming.review_stream import read_review_stream, stream_location
+from reviewlens.streaming.review_stream import read_review_stream, review_table, stream_location
 
 LOG_SCHEMA = "batch_id long, rows long, path string"
 REVIEW_COLUMNS = [f.name for f in REVIEW.fields]
@@ -93,12 +93,12 @@ class CurrentReviewTable:
 
 
 def upsert_review_feed(spark: SparkSession, source: str, table_root: str | None = None,
-                       files: str = "*.parquet", max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = None,
                        checkpoint: str | None = None) -> DataFrame:
     """Merge everything available in the feed folder into the current-review table."""
-    loc = stream_location(spark, "current_reviews", f"{source}/{files}")
+    loc = stream_location(spark, "current_reviews", source)
     table = CurrentReviewTable(spark, table_root or f"{loc}/table")
-    stream = read_review_stream(spark, source, max_files_per_trigger, files)
+    stream = read_review_stream(spark, source, max_files_per_trigger)
     query = (stream.writeStream.queryName("current_reviews_upsert")
              .option("checkpointLocation", checkpoint or f"{loc}/checkpoint")
              .foreachBatch(lambda df, batch_id: table.merge(df, batch_id))
@@ -109,7 +109,7 @@ def upsert_review_feed(spark: SparkSession, source: str, table_root: str | None
 
 def current_reviews_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-review table after merging the review table as a feed."""
-    return upsert_review_feed(spark, data_dir, files="review.parquet")
+    return upsert_review_feed(spark, review_table(data_dir))
 
 
 CURRENT_REVIEWS_UPSERT_SQL = """
