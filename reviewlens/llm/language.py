@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.arrays import lower_ascii, sorted_counts, text_blocks
+from reviewlens.llm.arrays import BLOCK_BYTES, lower_ascii, sorted_counts, text_blocks
 from reviewlens.llm.tables import keep, read_text_table
 
 FEATURES = 1 << 13
@@ -87,7 +87,7 @@ def train_text_model(labelled: DataFrame, text: str = "text", label: str = "lang
 def _score(languages: list[str], weights: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(languages)
-        for rows, data, offsets in text_blocks(batches):
+        for rows, data, offsets in text_blocks(batches, block_bytes=BLOCK_BYTES // 4):  # wide rows per byte
             features, first = _trigrams(data, offsets)
             sums = np.zeros((len(features) + 1, len(names)))
             np.cumsum(weights[features], axis=0, out=sums[1:])
