@@ -66,11 +66,32 @@ def _good_patterns(sizes: np.ndarray, prices: np.ndarray, room: int) -> list[np.
     return found
 
 
+def _first_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> np.ndarray:
+    """A pattern for every size (columns) that together meet the demand, each filled with the largest sizes that fit.
+
+    Each pattern is used until it has met the demand of one size, which later
+    patterns leave out; so the patterns are independent of each other.
+    """
+    left, open_sizes = demand.astype(float), list(range(len(sizes)))
+    patterns = np.zeros((len(sizes), len(sizes)), np.int64)
+    while open_sizes:
+        pattern, free = np.zeros(len(sizes), np.int64), room
+        for i in reversed(open_sizes):
+            pattern[i], free = divmod(free, int(sizes[i]))
+        used = np.flatnonzero(pattern)
+        times = left[used] / pattern[used]
+        met = int(used[times.argmin()])
+        left = np.maximum(left - times.min() * pattern, 0)
+        patterns[:, met] = pattern
+        open_sizes.remove(met)
+    return patterns
+
+
 def fractional_plan(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Solve the linear program: patterns (columns), how often to use each, and the price of each size."""
-    patterns = np.diag(room // sizes)
-    inverse = np.diag(1.0 / np.diag(patterns))
-    times = inverse @ demand
+    patterns = _first_patterns(sizes, demand, room)
+    inverse = np.linalg.inv(patterns)
+    times = np.maximum(inverse @ demand, 0)
     while found := _good_patterns(sizes, inverse.sum(axis=0), room):
         for pattern in found:
             change = inverse @ pattern
