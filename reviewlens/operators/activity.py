@@ -8,7 +8,7 @@ map-side and never drags a hot key through a shuffle join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import split_list
@@ -256,3 +256,17 @@ def state_reviews_per_year(business: DataFrame, review: DataFrame) -> DataFrame:
         F.sum("star_n").alias("_k"))
     return agg.select("state", "year", "reviews",
                       F.when(F.col("_k") > 0, F.col("_s") / F.col("_k")).alias("avg_stars"))
+
+
+def review_versions(review: DataFrame) -> DataFrame:
+    """Every version of each review with the period in which it was current.
+
+    ``valid_from`` is included, ``valid_to`` excluded and NULL for the current
+    version.  Repeated deliveries share ``ingest_ts`` and count once.
+    """
+    by_arrival = Window.partitionBy("review_id").orderBy("ingest_ts")
+    before = F.lag("ingest_ts").over(by_arrival)
+    once = review.withColumn("_before", before).where("_before is null or _before < ingest_ts")
+    return once.select(
+        "review_id", F.row_number().over(by_arrival).alias("version"), "user_id", "business_id", "stars", "text",
+        F.col("ingest_ts").alias("valid_from"), F.lead("ingest_ts").over(by_arrival).alias("valid_to"))

@@ -8,7 +8,7 @@ substring tests on the packed string, so "Bar" also matches "Sushi Bars".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import split_list
@@ -127,3 +127,26 @@ def category_state_chart(business: DataFrame, category: str = "Bar", at_least: i
     """Chart data: matching businesses per state with small states folded into ``label``."""
     counts = _matching(business, category).groupBy("state").count()
     return fold_long_tail(counts, "state", at_least, label)
+
+
+def clean_city(city: str = "city", state: str = "state") -> Column:
+    """City name in lower case without outer spaces and without the state's code at its end."""
+    name = F.lower(F.trim(F.col(city)))
+    ending = F.concat(F.lit(", "), F.lower(F.col(state)))
+    return F.when(name.endswith(ending), F.left(name, F.length(name) - F.length(ending))).otherwise(name)
+
+
+def city_category_leaders(business: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-rated open businesses of every category in every city.
+
+    Ranked by stars, then listed review count, then id.  Spark cuts each group
+    to ``k`` rows before the shuffle, so a large city is no large group.
+    """
+    cols = ["business_id", "name", "state", "city", "stars", "review_count", "categories"]
+    places = distinct_businesses(business.where("is_open = 1 and categories is not null"), cols)
+    listed = places.withColumn("city", clean_city()).withColumn(
+        "category", F.explode(F.array_distinct(split_list("categories"))))
+    best_first = Window.partitionBy("state", "city", "category").orderBy(
+        F.col("stars").desc(), F.col("review_count").desc(), "business_id")
+    return listed.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select(
+        "state", "city", "category", "rank", "business_id", "name", "stars", "review_count")

@@ -52,7 +52,7 @@ def top_review_words(review: DataFrame, k: int = 10) -> DataFrame:
 
 
 def tag_words(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``tag`` and ``is_stop`` to ``word, count`` rows from the lexicon.
+    """Add ``tag`` and ``is_stop`` to rows with a ``word`` from the lexicon.
 
     Lookup is on the lower-cased word; unknown words are tagged ``NN`` and are
     not stop words.
@@ -62,7 +62,7 @@ def tag_words(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.col("is_stop").alias("_lex_stop")).dropDuplicates(["_lex_word"]))
     tagged = counts.join(lex, F.lower(counts["word"]) == lex["_lex_word"], "left")
     return tagged.select(
-        counts["word"], counts["count"],
+        *[counts[c] for c in counts.columns],
         F.coalesce(F.col("_lex_tag"), F.lit("NN")).alias("tag"),
         F.coalesce(F.col("_lex_stop"), F.lit(False)).alias("is_stop"))
 
@@ -93,3 +93,13 @@ def cloud_weights(word_counts: DataFrame, max_words: int = 200) -> DataFrame:
     top = top_k(word_counts, max_words, "count", "word")
     # At most ``max_words`` rows reach this window.
     return top.withColumn("weight", F.col("count") / F.max("count").over(Window.partitionBy()))
+
+
+def word_ratings(review: DataFrame, lexicon: DataFrame, tags: Sequence[str] = CONTENT_TAGS) -> DataFrame:
+    """Per lower-cased content word, the current reviews that mention it and their mean stars."""
+    rated = current_reviews(review, ["text", "stars"]).where("text is not null and stars is not null")
+    mentioned = F.array_distinct(F.transform(split_tokens("text"), F.lower))  # once per review
+    words = rated.select("stars", F.explode(mentioned).alias("word")).where(F.col("word") != "")
+    ratings = words.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars"))
+    tagged = tag_words(ratings, lexicon).where(F.col("tag").isin(list(tags)) & ~F.col("is_stop"))
+    return tagged.select("word", "reviews", "avg_stars")

@@ -491,3 +491,61 @@ SELECT b.state, CAST(year(cur.date) AS INTEGER) AS year, count(*) AS reviews,
 FROM cur JOIN biz b USING (business_id)
 GROUP BY b.state, year(cur.date)
 """
+
+
+def city_category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City guide: the ten best-rated open businesses of every category in every city."""
+    return catalog.city_category_leaders(read_table(spark, data_dir, "business"), 10)
+
+
+CITY_CATEGORY_LEADERS_SQL = f"""
+WITH {DISTINCT_BUSINESS_CTE},
+named AS (SELECT *, lower(trim(city)) AS low, ', ' || lower(state) AS ending FROM biz
+          WHERE is_open = 1 AND categories IS NOT NULL),
+listed AS (SELECT DISTINCT business_id, name, state, stars, review_count,
+                  CASE WHEN ends_with(low, ending) THEN left(low, length(low) - length(ending)) ELSE low END AS city,
+                  unnest(regexp_split_to_array(categories, ',[ ]|,')) AS category FROM named)
+SELECT state, city, category,
+       CAST(row_number() OVER (PARTITION BY state, city, category
+                               ORDER BY stars DESC, review_count DESC, business_id) AS INTEGER) AS rank,
+       business_id, name, stars, review_count
+FROM listed QUALIFY rank <= 10
+"""
+
+
+def review_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each review with the period in which it was current."""
+    out = out_dir or output_path(spark, "review_versions", data_dir)
+    history = activity.review_versions(read_table(spark, data_dir, "review"))
+    history.write.mode("overwrite").parquet(out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
+REVIEW_VERSION_HISTORY_SQL = """
+WITH once AS (SELECT * FROM review
+              QUALIFY row_number() OVER (PARTITION BY review_id, ingest_ts ORDER BY ingest_ts) = 1)
+SELECT review_id, CAST(row_number() OVER w AS INTEGER) AS version, user_id, business_id, stars, text,
+       ingest_ts AS valid_from, lead(ingest_ts) OVER w AS valid_to
+FROM once WINDOW w AS (PARTITION BY review_id ORDER BY ingest_ts)
+"""
+
+
+def reviewer_tenure_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years of membership against reviews written, to tell long-standing from new active accounts."""
+    return reviewers.tenure_activity(read_table(spark, data_dir, "reviewer"), read_table(spark, data_dir, "review"))
+
+
+REVIEWER_TENURE_ACTIVITY_SQL = f"""
+WITH {CURRENT_REVIEWS_CTE},
+w AS (SELECT user_id, count(*) AS n FROM cur WHERE date < TIMESTAMP '2025-01-01' GROUP BY user_id),
+t AS (SELECT user_id, date_diff('microsecond', member_since, TIMESTAMP '2025-01-01') / (365 * 86400e6) AS years
+      FROM reviewer)
+SELECT t.user_id, years AS tenure_years, coalesce(n, 0) AS reviews,
+       CASE WHEN years > 0 THEN coalesce(n, 0) / years END AS reviews_per_year
+FROM t LEFT JOIN w USING (user_id)
+"""
+
+
+def reviewer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How influential each reviewer is in the friendship network, by PageRank."""
+    return reviewers.influence(read_table(spark, data_dir, "reviewer"))

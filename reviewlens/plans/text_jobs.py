@@ -75,3 +75,17 @@ c AS (SELECT word, count(*) AS count FROM tagged GROUP BY word
       ORDER BY count DESC, word LIMIT 200)
 SELECT word, count, count / (SELECT max(count) FROM c) AS weight FROM c
 """
+
+
+def review_word_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happy and unhappy customers write about: mean stars of the reviews that mention each word."""
+    return text.word_ratings(read_table(spark, data_dir, "review"), read_table(spark, data_dir, "lexicon"))
+
+
+REVIEW_WORD_RATINGS_SQL = _TOKENS + """,
+once AS (SELECT DISTINCT review_id, lower(word) AS word FROM tok WHERE word <> '')
+SELECT o.word, count(*) AS reviews, avg(c.stars) AS avg_stars
+FROM once o JOIN cur c USING (review_id) LEFT JOIN lexicon l ON o.word = l.word
+WHERE c.stars IS NOT NULL AND coalesce(l.tag, 'NN') IN ('JJ', 'NN', 'NNS') AND NOT coalesce(l.is_stop, false)
+GROUP BY o.word
+"""

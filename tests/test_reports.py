@@ -3,6 +3,7 @@
 import pytest
 
 from reviewlens.plans import reports as R
+from reviewlens.plans import text_jobs as T
 from tests.helpers import compare_with_sql
 
 CASES = [
@@ -37,6 +38,10 @@ CASES = [
     (R.reviewer_friend_degree, R.REVIEWER_FRIEND_DEGREE_SQL, False),
     (R.busiest_hour_per_business, R.BUSIEST_HOUR_PER_BUSINESS_SQL, False),
     (R.state_reviews_per_year, R.STATE_REVIEWS_PER_YEAR_SQL, False),
+    (R.city_category_leaders, R.CITY_CATEGORY_LEADERS_SQL, False),
+    (R.review_version_history, R.REVIEW_VERSION_HISTORY_SQL, False),
+    (R.reviewer_tenure_activity, R.REVIEWER_TENURE_ACTIVITY_SQL, False),
+    (T.review_word_ratings, T.REVIEW_WORD_RATINGS_SQL, False),
 ]
 
 
@@ -76,3 +81,23 @@ def test_busiest_hour_ties_take_earliest_slot(spark):
          ("b", ""), ("c", None)], "business_id string, date string")
     got = {r[0]: tuple(r[1:]) for r in busiest_hour_per_business(df).collect()}
     assert got == {"a": (1, 9, 2, 4)}
+
+
+def test_influence_solves_the_score_equation(spark):
+    import numpy as np
+    from reviewlens.operators.reviewers import influence
+    friends = {"a": "b, c,b", "b": "c", "c": "a,c, gone", "d": "c, a", "e": "None", "f": "", "g": None, "h": "e"}
+    got = {r["user_id"]: r for r in influence(
+        spark.createDataFrame(list(friends.items()), "user_id string, friends string")).collect()}
+    names = list(friends)
+    links = {u: {f.strip() for f in (v or "").split(",")} & set(names) - {u} for u, v in friends.items()}
+    n = len(names)
+    move = np.array([[1 / len(links[u]) if v in links[u] else 0 if links[u] else 1 / n for u in names] for v in names])
+    exact = np.linalg.solve(np.eye(n) - 0.85 * move, np.full(n, 0.15 / n))
+    assert np.allclose([got[v]["score"] for v in names], exact, rtol=2e-4)
+    assert [got[v]["listed_by"] for v in names] == [sum(v in links[u] for u in names) for v in names]
+
+
+def test_influence_of_nobody(spark):
+    from reviewlens.operators.reviewers import influence
+    assert influence(spark.createDataFrame([], "user_id string, friends string")).count() == 0
