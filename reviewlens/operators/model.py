@@ -275,7 +275,7 @@ def feature_importance(scaled_split: DataFrame, coefs: dict[str, float],
                        columns: Sequence[str] = FEATURES) -> DataFrame:
     """Coefficient times the population deviation of the scaled test feature."""
     test = scaled_split.where(F.col("is_test"))
-    sd = test.agg(*[F.stddev_pop(c).alias(c) for c in columns]).first()
+    sd = test.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(c) for c in columns]).first()
     rows = []
     for c in columns:
         dev = float(sd[c]) if sd[c] is not None else None

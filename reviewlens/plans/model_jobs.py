@@ -166,7 +166,8 @@ def closure_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Builds and writes the model input, splits it, fits the baseline on
     unscaled features, scales, tunes, refits the best candidate and reports
-    accuracy, precision, recall, F1 and open precision of both models.
+    accuracy, precision, recall, F1 and open precision of both models, and
+    the importance of their features, weightiest first.
     """
     cases = closure_model_input(spark, data_dir)
     split = cut_lineage(M.stratified_split(cases, 0.2, 10))
@@ -177,15 +178,18 @@ def closure_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     tuned_pred = M.score(scaled.where(F.col("is_test")), tuned)
 
     rows = []
-    for name, pred, pen, cval in (("baseline", base_pred, "l2", 1.0),
-                                  ("tuned", tuned_pred, penalty, c)):
+    for name, pred, pen, cval, data, coefs in (("baseline", base_pred, "l2", 1.0, split, base),
+                                               ("tuned", tuned_pred, penalty, c, scaled, tuned)):
         metrics = M.classification_metrics(pred).first()
         op = M.open_precision(pred).first()["open_precision"]
+        weights = M.feature_importance(data, coefs).orderBy(F.col("abs_importance").desc_nulls_last(), "feature")
+        importance = [(r["feature"], r["importance"]) for r in weights.collect()]  # one row per feature
         rows.append((name, pen, float(cval), metrics["accuracy"], metrics["precision"],
-                     metrics["recall"], metrics["f1"], op))
+                     metrics["recall"], metrics["f1"], op, importance))
     return spark.createDataFrame(
         rows, "model string, penalty string, C double, accuracy double, precision double, "
-              "recall double, f1 double, open_precision double")
+              "recall double, f1 double, open_precision double, "
+              "importance array<struct<feature string, importance double>>")
 
 
 def star_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,3 +112,10 @@ def test_tuning_and_importance(spark):
     assert list(imp["feature"]) == M.FEATURES
     summary = J.closure_model_training(spark, sf).toPandas()
     assert set(summary["model"]) == {"baseline", "tuned"}
+    scaled = J.standardize_features(spark, sf).where("is_test").toPandas()
+    expected = imp["coefficient"].to_numpy() * scaled[M.FEATURES].std(ddof=0).to_numpy()
+    assert np.allclose(imp["importance"], expected)
+    reported = {w["feature"]: w["importance"] for w in summary.set_index("model").loc["tuned", "importance"]}
+    assert np.allclose([reported[f] for f in M.FEATURES], expected, rtol=1e-4, atol=1e-8)
+    weights = [abs(w) for w in reported.values()]
+    assert weights == sorted(weights, reverse=True)
