@@ -3,11 +3,11 @@
 The feed is a folder of Parquet files that keeps receiving new files in
 ``ingest_ts`` order.  Each job is a Structured Streaming query whose progress
 and state live in a checkpoint below the shared work folder, so a stopped job
-restarts where it left off without losing or double counting rows.  The
-aggregates are written to a result table after every micro-batch (the whole,
-bounded aggregate each time, so a re-run batch simply rewrites it).
+restarts where it left off without losing or double counting rows.  Totals
+and word counts are written to a result table after every micro-batch (the
+whole, bounded aggregate each time, so a re-run batch simply rewrites it).
 
-State is kept per ``review_id`` without a watermark, because edits and
+Their state is kept per ``review_id`` without a watermark, because edits and
 re-deliveries may arrive arbitrarily late; the session's state store should
 be RocksDB so that this state lives on local disk, not on the heap.
 """
@@ -15,18 +15,14 @@ be RocksDB so that this state lives on local disk, not on the heap.
 from __future__ import annotations
 
 import hashlib
-import sys
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens.functions.text import split_tokens
+from reviewlens.operators.base import latest_by_key
 from reviewlens.session import work_path
 from reviewlens.sources.tables import REVIEW
 
@@ -48,7 +44,7 @@ MAX_FILES_PER_TRIGGER = 1000
 
 # Part of every checkpoint path; raise it when the layout of a job's state
 # changes, so that a new version never resumes an incompatible checkpoint.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 FILE_LOG = "run string, started timestamp, path string, length long, modificationTime timestamp"
@@ -135,70 +131,40 @@ def stream_business_totals(spark: SparkSession, source: str, location: str | Non
 
 # --- reviews per day of the event time, with the current version's stars ---
 
-# The state function below runs in Python workers, which may not have this
-# package installed; ship its code with the task instead of a module reference.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+VERSIONS = "review_id string, ingest_ts timestamp_ntz, day date, stars double"
 
-DELTA_SCHEMA = "day int, d_reviews long, d_star_sum double, d_star_n long"
-VERSION_STATE = "ingest_us long, stars double, day int"
 
-
-def _track_current_version(key: tuple, batches: Iterator[pd.DataFrame],
-                           state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per review_id: emit count and star deltas when a newer version arrives.
-
-    The state holds the current version (arrival time, stars, day).  A newer
-    version retracts the old contribution and adds its own; an older or
-    repeated row changes nothing.
-    """
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    i = int(rows["ingest_us"].to_numpy().argmax())
-    new_ts, new_day = int(rows["ingest_us"].iat[i]), int(rows["day"].iat[i])
-    stars = rows["stars"].iat[i]
-    new_stars = None if pd.isna(stars) else float(stars)
-    days, counts, sums, rated = [], [], [], []
-    if state.exists:
-        old_ts, old_stars, old_day = state.get
-        if new_ts <= old_ts:
-            return
-        days.append(old_day)
-        counts.append(-1)
-        sums.append(-(old_stars or 0.0))
-        rated.append(0 if old_stars is None else -1)
-    days.append(new_day)
-    counts.append(1)
-    sums.append(new_stars or 0.0)
-    rated.append(0 if new_stars is None else 1)
-    state.update((new_ts, new_stars, new_day))
-    yield pd.DataFrame({"day": days, "d_reviews": counts, "d_star_sum": sums, "d_star_n": rated})
-
-
-def daily_counts_aggregate(reviews: DataFrame) -> DataFrame:
-    """Reviews per event-time day and the sums behind the mean of current stars."""
-    versions = reviews.where(F.col("review_id").isNotNull()).select(
-        "review_id", "stars",
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                         F.col("ingest_ts")).alias("ingest_us"),
-        F.unix_date(F.to_date("date")).alias("day"))
-    deltas = versions.groupBy("review_id").applyInPandasWithState(
-        _track_current_version, DELTA_SCHEMA, VERSION_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    return deltas.groupBy("day").agg(
-        F.sum("d_reviews").alias("reviews"), F.sum("d_star_sum").alias("star_sum"),
-        F.sum("d_star_n").alias("star_n"))
+def daily_counts(versions: DataFrame) -> DataFrame:
+    """Reviews per day of writing and the mean of their current stars, from all versions seen."""
+    current = latest_by_key(versions, "review_id", "ingest_ts", ["day", "stars"])
+    return current.groupBy("day").agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars"))
 
 
 def stream_daily_counts(spark: SparkSession, source: str, location: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reviews written per calendar day (event time), late arrivals included."""
+    """Reviews written per calendar day (event time), late arrivals included.
+
+    A later version of a review replaces its day and stars, however late it
+    comes.  So every micro-batch stores the newest version it has of each of
+    its reviews, without the text, under the batch's number (a replayed batch
+    rewrites its own folder), and the days are counted over the newest of all.
+    """
     loc = location or stream_location(spark, "daily_counts", source)
-    agg = daily_counts_aggregate(read_review_stream(spark, source, max_files_per_trigger))
-    result = run_to_completion(agg, loc, "review_daily_counts")
-    sums = spark.read.schema("day int, reviews long, star_sum double, star_n long").parquet(result)
-    return sums.where(F.col("reviews") > 0).select(
-        F.date_from_unix_date("day").alias("day"), F.col("reviews").cast("bigint").alias("reviews"),
-        F.when(F.col("star_n") > 0, F.col("star_sum") / F.col("star_n")).alias("avg_stars"))
+    versions = f"{loc}/versions"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("review_id").isNotNull()).select(
+            "review_id", "ingest_ts", F.to_date("date").alias("day"), "stars")
+        latest_by_key(rows, "review_id", "ingest_ts").write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
+
+    query = (read_review_stream(spark, source, max_files_per_trigger).writeStream
+             .queryName("review_daily_counts")
+             .option("checkpointLocation", f"{loc}/checkpoint")
+             .foreachBatch(write)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return daily_counts(spark.read.schema(VERSIONS).parquet(versions))
 
 
 def word_counts_aggregate(reviews: DataFrame) -> DataFrame:

@@ -64,6 +64,11 @@ def test_stream_jobs_on_table(spark):
     compare_with_sql(S.review_stream_business_totals(spark, src), src, BUSINESS_TOTALS_SQL)
 
 
+def test_daily_counts_plan_has_no_python(spark):
+    plan = S.review_stream_daily_counts(spark, os.path.join(data_root(), "odd"))._jdf.queryExecution().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def test_upsert_batches_idempotent(spark, feed):
     src, root, files = feed
     live = f"{root}/live-upsert"
