@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.operators.base import current_reviews
 from reviewlens.session import output_path
-from reviewlens.sources.tables import read_table
+from reviewlens.sources.tables import SCHEMAS, parse_json_lines, read_table
 
 STATS_SCHEMA = ("table_name string, rows_read bigint, rows_written bigint, "
                 "rows_superseded bigint, rows_quarantined bigint")
@@ -72,6 +73,41 @@ def ingest_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.createDataFrame(stats, STATS_SCHEMA)
 
 
+JSON_FEEDS = ("business", "review", "reviewer", "checkin")
+
+
+def load_json_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the JSON Lines feeds ``<data_dir>/<table>.json`` into typed tables; return the reviews.
+
+    Each feed is read and parsed once, into one table folder with a part for
+    intact rows and a quarantine for broken lines, which keeps their text
+    unchanged; :func:`loaded_rows` and :func:`broken_lines` read the two.
+    """
+    out = out_dir or output_path(spark, "json_feeds", data_dir)
+    for name in JSON_FEEDS:
+        lines = spark.read.option("lineSep", "\n").text(f"{data_dir.rstrip('/')}/{name}.json")
+        rows = parse_json_lines(lines, SCHEMAS[name])
+        status = F.when(F.col("broken_line").isNull(), "loaded").otherwise("quarantine")
+        rows.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{out}/{name}")
+    return loaded_rows(spark, out, "review")
+
+
+def _with_status(spark: SparkSession, out_dir: str, name: str, status: str) -> DataFrame:
+    extra = [T.StructField(c, T.StringType()) for c in ("broken_line", "status")]
+    table = spark.read.schema(T.StructType([*SCHEMAS[name].fields, *extra])).parquet(f"{out_dir}/{name}")
+    return table.where(F.col("status") == status)
+
+
+def loaded_rows(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The intact rows that :func:`load_json_feeds` wrote for a feed."""
+    return _with_status(spark, out_dir, name, "loaded").select(*SCHEMAS[name].names)
+
+
+def broken_lines(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The lines of a feed that :func:`load_json_feeds` set aside."""
+    return _with_status(spark, out_dir, name, "quarantine").select("broken_line")
+
+
 INGEST_SOURCE_TABLES_SQL = """
 WITH cur AS (SELECT * FROM review
              QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingest_ts DESC) = 1),

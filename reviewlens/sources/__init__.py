@@ -1,6 +1,6 @@
 """Typed readers and writers for the business-review tables."""
 
 from reviewlens.sources.tables import (
-    SCHEMAS, read_table, read_json_table, read_tables)
+    SCHEMAS, parse_json_lines, read_table, read_json_table)
 from reviewlens.sources.exports import export_csv, export_json
 from reviewlens.sources.restaurants import read_restaurants, flatten_restaurants

@@ -7,6 +7,7 @@ and a feed that changes type fails loudly instead of silently widening.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _D, _L, _B = T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType()
@@ -67,8 +68,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
+# Timestamps in the JSON feeds carry no zone; the date and time are separated
+# by a space or by 'T'.
+JSON_TIMES = "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]"
 
 
 def read_json_table(spark: SparkSession, path: str,
@@ -84,6 +86,19 @@ def read_json_table(spark: SparkSession, path: str,
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    # Timestamps in the feeds carry no zone; the date and time are separated
-    # by a space or by 'T'.
-    return reader.option("timestampNTZFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]").json(path)
+    return reader.option("timestampNTZFormat", JSON_TIMES).json(path)
+
+
+def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Typed columns of JSON Lines text (column ``value``), and ``broken_line``.
+
+    ``broken_line`` is NULL for an intact line.  A line that isn't one JSON
+    object of the declared types keeps its text there, unchanged, and has no
+    other value.  Blank lines are left out.
+    """
+    options = {"timestampNTZFormat": JSON_TIMES, "columnNameOfCorruptRecord": "broken_line"}
+    row = F.from_json("value", T.StructType([*schema.fields, T.StructField("broken_line", _S)]), options)
+    parsed = lines.where(F.trim("value") != "").select("value", row.alias("row"))
+    broken = F.col("row").isNull() | F.col("row.broken_line").isNotNull()
+    return parsed.select(*[F.when(~broken, F.col("row")[c]).alias(c) for c in schema.names],
+                         F.when(broken, F.col("value")).alias("broken_line"))

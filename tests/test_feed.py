@@ -102,3 +102,24 @@ def test_ingest_counts_and_rerun(spark, which):
     assert sorted(first.collect()) == sorted(again.collect())
     q = spark.read.parquet(f"{out}/review_quarantine")
     assert q.where(F.col("reason").isNull()).count() == 0
+
+
+def test_json_feeds_keep_values_and_set_broken_lines_aside(spark, tmp_path):
+    # Made-up feed lines, some broken on purpose.
+    good = ['{"business_id":"b1","date":" 2020-01-01 \\n \\"x\\" \U0001f600"}', '{"business_id":"b2","date":""}',
+            '{"business_id":"b3","date":null}', '{"business_id":"b4"}', '{"business_id":"b4"}']
+    bad = ['{"business_id":"b5","da', 'null', '[{"business_id":"b6"}]', 'text ']
+    (tmp_path / "checkin.json").write_text("\n".join(good + ["", *bad]) + "\n", encoding="utf-8")
+    reviews = ['{"review_id":"r1","stars":4.5,"useful":1,"date":"2020-01-01 10:00:00.123456"}',
+               '{"review_id":"r2","stars":"many","useful":1}']
+    (tmp_path / "review.json").write_text("\n".join(reviews), encoding="utf-8")
+    for empty in ("business", "reviewer"):
+        (tmp_path / f"{empty}.json").write_text("")
+    out = str(tmp_path / "out")
+    loaded = ingest_jobs.load_json_feeds(spark, str(tmp_path), out).collect()
+    assert [(r.review_id, r.stars, r.user_id, r.date.microsecond) for r in loaded] == [("r1", 4.5, None, 123456)]
+    assert [r[0] for r in ingest_jobs.broken_lines(spark, out, "review").collect()] == reviews[1:]
+    rows = sorted(map(tuple, ingest_jobs.loaded_rows(spark, out, "checkin").collect()), key=str)
+    assert rows == [("b1", ' 2020-01-01 \n "x" \U0001f600'), ("b2", ""), ("b3", None), ("b4", None), ("b4", None)]
+    assert sorted(r[0] for r in ingest_jobs.broken_lines(spark, out, "checkin").collect()) == sorted(bad)
+    assert ingest_jobs.loaded_rows(spark, out, "business").isEmpty()
