@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.classification import (
+    DecisionTreeClassifier, GBTClassifier, LogisticRegression, NaiveBayes, RandomForestClassifier)
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -181,9 +183,9 @@ def score(df: DataFrame, coefs: dict[str, float], columns: Sequence[str] = FEATU
     return df.withColumn("probability", p).withColumn("prediction", F.col("probability") > 0.5)
 
 
-def classification_metrics(predictions: DataFrame, actual: str = LABEL,
-                           predicted: str = "prediction") -> DataFrame:
-    """Accuracy, and precision, recall and F1 of the positive (closed) class; 0 on 0/0."""
+def outcome_metrics(predictions: DataFrame, actual: str = LABEL,
+                    predicted: str = "prediction") -> DataFrame:
+    """The four outcome counts and the :func:`classification_metrics` that follow from them."""
     a, p = F.col(actual), F.col(predicted)
     c = predictions.agg(
         F.count_if(a & p).alias("tp"), F.count_if(~a & p).alias("fp"),
@@ -195,11 +197,62 @@ def classification_metrics(predictions: DataFrame, actual: str = LABEL,
     tp, fp, fn, tn = (F.col(x).cast("double") for x in ("tp", "fp", "fn", "tn"))
     precision, recall = ratio(tp, tp + fp), ratio(tp, tp + fn)
     return c.select(
-        ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"),
+        "tp", "fp", "fn", "tn", ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"),
         precision.alias("precision"), recall.alias("recall"),
         ratio(2 * precision * recall, precision + recall).alias("f1"))
 
 
+def classification_metrics(predictions: DataFrame, actual: str = LABEL,
+                           predicted: str = "prediction") -> DataFrame:
+    """Accuracy, and precision, recall and F1 of the positive (closed) class; 0 on 0/0."""
+    return outcome_metrics(predictions, actual, predicted).select("accuracy", "precision", "recall", "f1")
+
+
+def ranking_quality(predictions: DataFrame, actual: str = LABEL) -> float | None:
+    """Share of (closed, open) pairs in which the closed row has the higher ``probability``.
+
+    Equal probabilities count half; None when there is no such pair.  This is
+    the area under the ROC curve with every distinct probability as a threshold.
+    """
+    if predictions.select(actual).distinct().count() < 2:
+        return None
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=0)
+    return area.evaluate(predictions.select("probability", F.col(actual).cast("double").alias("label")))
+
+
+def compare_classifiers(split: DataFrame, seed: int = 10) -> DataFrame:
+    """Fit five kinds of classifier on the training rows; their results on the test rows.
+
+    One row per classifier with :func:`outcome_metrics` and ``auc``
+    (:func:`ranking_quality`).  If all training rows are of one class, every
+    classifier predicts that class; without training rows there is no result.
+    """
+    train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
+    classes = [r[0] for r in train.select(LABEL).distinct().collect()]
+    trees = {"featuresCol": "features", "labelCol": "label", "seed": seed}
+    others = {
+        "naive_bayes": NaiveBayes(modelType="gaussian"),
+        "decision_tree": DecisionTreeClassifier(**trees),
+        "random_forest": RandomForestClassifier(numTrees=100, **trees),
+        "gradient_boosting": GBTClassifier(maxIter=20, **trees),
+    }
+    scored = {}
+    if len(classes) == 1:
+        constant = test.withColumn("probability", F.lit(float(classes[0]))).withColumn("prediction", F.lit(classes[0]))
+        scored = dict.fromkeys(["logistic_regression", *others], constant)
+    elif classes:
+        scored["logistic_regression"] = score(test, fit_logistic(train, 1.0, "l2"))
+        rows, unseen = assemble_features(train).select("features", "label"), assemble_features(test)
+        for name, estimator in others.items():
+            closed = vector_to_array("probability")[1]
+            scored[name] = estimator.fit(rows).transform(unseen).select(
+                LABEL, closed.alias("probability"), (closed > 0.5).alias("prediction"))
+    results = [(name, *outcome_metrics(rows).first(), ranking_quality(rows)) for name, rows in scored.items()]
+    return split.sparkSession.createDataFrame(
+        results, "model string, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double, "
+                 "precision double, recall double, f1 double, auc double")
+
+
 def open_precision(predictions: DataFrame, actual: str = LABEL,
                    predicted: str = "prediction") -> DataFrame:
     """Precision of the negative (open) class; 0 when nothing is predicted open."""

@@ -192,6 +192,11 @@ def closure_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
               "importance array<struct<feature string, importance double>>")
 
 
+def closure_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five kinds of closure classifier compared on the same held-out restaurants."""
+    return M.compare_classifiers(_checkpointed_split(spark, data_dir))
+
+
 def star_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star-rating histogram of open and closed restaurants over complete rows."""
     return M.star_histogram(read_table(spark, data_dir, "restaurant"), 10)

@@ -63,12 +63,14 @@ def test_split_law_and_predictions(spark, sf):
         F.count("*"), F.count_if("is_test")).collect()}
     for n, t in per_class.values():
         assert t == int(np.floor(0.2 * n + 0.5))
-    pred = J.predict_closure(spark, sf).toPandas()
+    pred = J.predict_closure(spark, sf).toPandas().set_index("business_id")
     assert len(pred) == sum(t for _, t in per_class.values())
-    train_major = max(n - t for n, t in per_class.values()) / sum(n - t for n, t in per_class.values())
-    acc = (pred["is_closed"] == pred["prediction"]).mean()
-    assert acc >= max(train_major, 1 - train_major) - 0.02 or acc >= (
-        pred["is_closed"].value_counts(normalize=True).max() - 0.02)
+    rows = M.as_double(split).toPandas().set_index("business_id")
+    train = rows[~rows["is_test"]]
+    w = newton_logistic(train[M.FEATURES].to_numpy(float), train["is_closed"].to_numpy(float), 1.0)
+    exact = 1 / (1 + np.exp(-(rows.loc[pred.index, M.FEATURES].to_numpy(float) @ w[:-1] + w[-1])))
+    assert np.allclose(pred["probability"], exact, atol=1e-4)
+    assert ((exact > 0.5) == pred["prediction"]).all()
     cm = {(r[0], r[1]): r[2] for r in J.confusion_matrix(spark, sf).collect()}
     assert len(cm) == 4 and sum(cm.values()) == len(pred)
 
@@ -119,3 +121,29 @@ def test_tuning_and_importance(spark):
     assert np.allclose([reported[f] for f in M.FEATURES], expected, rtol=1e-4, atol=1e-8)
     weights = [abs(w) for w in reported.values()]
     assert weights == sorted(weights, reverse=True)
+
+
+def test_classifier_comparison(spark, sf):
+    found = J.closure_model_comparison(spark, sf).toPandas().set_index("model")
+    assert list(found.index) == ["logistic_regression", "naive_bayes", "decision_tree", "random_forest",
+                                 "gradient_boosting"]
+    assert (found["tp"] + found["fn"]).nunique() == 1 and (found["fp"] + found["tn"]).nunique() == 1
+    pred = J.predict_closure(spark, sf)
+    logistic, metrics = found.loc["logistic_regression"], M.classification_metrics(pred).first()
+    assert all(logistic[m] == pytest.approx(metrics[m]) for m in ("accuracy", "precision", "recall", "f1"))
+    rows = pred.toPandas()
+    closed, open_ = (rows.loc[rows["is_closed"] == c, "probability"].to_numpy() for c in (True, False))
+    higher = np.sign(closed[:, None] - open_[None, :])
+    assert logistic["auc"] == pytest.approx((higher + 1).mean() / 2)
+
+
+def test_comparison_of_ties_and_single_classes(spark):
+    tied = spark.createDataFrame([(True, 0.5), (False, 0.5), (True, 0.9), (False, 0.7)],
+                                 "is_closed boolean, probability double")
+    assert M.ranking_quality(tied) == pytest.approx(2.5 / 4)
+    assert M.ranking_quality(tied.where("is_closed")) is None
+    features = [F.lit(1.0).alias(c) for c in M.FEATURES]
+    split = spark.createDataFrame([(True, False), (True, True), (False, True)], "is_closed boolean, is_test boolean")
+    one_class = M.compare_classifiers(split.select("*", *features)).collect()
+    assert len(one_class) == 5 and all((r.tp, r.fp, r.fn, r.tn, r.auc) == (1, 1, 0, 0, 0.5) for r in one_class)
+    assert M.compare_classifiers(split.where("is_test").select("*", *features)).isEmpty()
