@@ -85,9 +85,3 @@ def class_of(value: Column | str, endpoints: list[float]) -> Column:
     ends = F.array(*[F.lit(float(e)) for e in endpoints])
     v = _col(value)
     return F.size(F.filter(ends, lambda e: e < v)).cast("int")
-
-
-def degrees_ok(lat, lon) -> Column:
-    return _col(lat).isNotNull() & _col(lon).isNotNull() & ~F.isnan(_col(lat)) & ~F.isnan(_col(lon))
-
-

@@ -82,7 +82,7 @@ def test_upsert_batches_idempotent(spark, feed):
     final = U.upsert_review_feed(spark, live, table_root, max_files_per_trigger=3, checkpoint=ck)
     compare_with_sql(final, src, U.CURRENT_REVIEWS_UPSERT_SQL)
     table = U.CurrentReviewTable(spark, table_root)
-    last = table.latest()[0]
+    last = table.last_batch()
     # Re-merging an already merged batch is skipped.
     assert table.merge(read_table(spark, src, "review"), last) is False
     # Merging the whole feed again as a new batch changes nothing.
@@ -90,6 +90,23 @@ def test_upsert_batches_idempotent(spark, feed):
     compare_with_sql(table.current(), src, U.CURRENT_REVIEWS_UPSERT_SQL)
 
 
+def test_small_batch_rewrites_only_its_bucket(spark, tmp_path):
+    review = read_table(spark, os.path.join(data_root(), "sf0.001"), "review")
+    table = U.CurrentReviewTable(spark, str(tmp_path / "table"), buckets=8)
+    assert table.current().isEmpty() and table.last_batch() is None
+    assert table.merge(review, 0)
+    before = table.bucket_folders()
+    assert len(before) == 8
+    newest = review.orderBy(F.col("ingest_ts").desc()).limit(1)
+    edit = newest.withColumn("stars", F.lit(0.5)).withColumn("ingest_ts", F.expr("ingest_ts + interval 1 day"))
+    assert table.merge(edit, 1) and table.merge(review.limit(0), 2)
+    after = table.bucket_folders()
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert table.current().where("stars = 0.5").count() == 1
+    assert table.current().count() == review.select("review_id").distinct().count()
+    assert table.last_batch() == 2 and table.merge(edit, 2) is False
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_ingest_counts_and_rerun(spark, which):
     src = os.path.join(data_root(), which)
