@@ -156,11 +156,16 @@ def late_arrivals_per_day(review: DataFrame, late_after_days: float = 1.0) -> Da
                  F.max("_late_days").alias("max_lateness_days")))
 
 
-def approx_distinct_reviewers(review: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per business (relative error ``rsd``)."""
+def approx_distinct_reviewers(review: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct authors per business.
+
+    The relative standard error is about ``1.04 / sqrt(2 ** log2_buckets)``,
+    0.8 % by default.  A sketch of few authors is a short list of hashes, so
+    the many small businesses shuffle little.
+    """
     cur = current_reviews(review, ["business_id", "user_id"])
-    return cur.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reviewers_estimate"))
+    sketch = F.hll_sketch_agg("user_id", log2_buckets)
+    return cur.groupBy("business_id").agg(F.hll_sketch_estimate(sketch).alias("reviewers_estimate"))
 
 
 def approx_review_length_quartiles(business: DataFrame, review: DataFrame,

@@ -45,18 +45,15 @@ def friend_edges(reviewer: DataFrame) -> DataFrame:
 def friend_degree(reviewer: DataFrame) -> DataFrame:
     """Per reviewer: listed friends and how many of them are known reviewers.
 
-    Edges are counted per user before any join, and the known-friend test is
-    a semi join against the reviewer ids, so a popular friend id is matched
-    once per edge without gathering its followers anywhere.
+    One pass over the friend lists: each pair looks up whether the friend is a
+    reviewer, and both counts come from one aggregation.
     """
-    edges = friend_edges(reviewer)
-    ids = reviewer.select(F.col("user_id").alias("friend_id")).where(
-        F.col("friend_id").isNotNull()).distinct()
-    per_user = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("friends"))
-    known = (edges.join(ids, "friend_id", "left_semi")
-             .groupBy("user_id").agg(F.count(F.lit(1)).alias("known_friends")))
-    users = reviewer.select("user_id").dropDuplicates(["user_id"])
-    return users.join(per_user, "user_id", "left").join(known, "user_id", "left").select(
+    ids = reviewer.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("known_id")).distinct()
+    pairs = friend_edges(reviewer).join(ids, F.col("friend_id") == F.col("known_id"), "left")
+    counts = pairs.groupBy("user_id").agg(F.count("friend_id").alias("friends"),
+                                          F.count("known_id").alias("known_friends"))
+    users = reviewer.select("user_id").distinct()
+    return users.join(counts, "user_id", "left").select(
         "user_id", F.coalesce("friends", F.lit(0)).cast("bigint").alias("friends"),
         F.coalesce("known_friends", F.lit(0)).cast("bigint").alias("known_friends"))
 

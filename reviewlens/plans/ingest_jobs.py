@@ -10,7 +10,6 @@ same tables.  Returns one row of counts per source, which satisfy
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +38,11 @@ def curate_reviews(review: DataFrame) -> DataFrame:
 
 
 def ingest_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write curated business, review, reviewer and check-in tables; return the counts."""
+    """Write curated business, review, reviewer and check-in tables; return the counts.
+
+    The review table is written once, with its publishable rows under
+    ``status=published`` and the others, with a reason, under ``status=quarantine``.
+    """
     out = out_dir or output_path(spark, "curated", data_dir)
     stats = []
 
@@ -51,16 +54,12 @@ def ingest_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None
 
     review = read_table(spark, data_dir, "review")
     r_read = review.count()
-    curated = curate_reviews(review).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        curated.where(F.col("reason").isNull()).drop("reason") \
-            .write.mode("overwrite").parquet(f"{out}/review")
-        curated.where(F.col("reason").isNotNull()) \
-            .write.mode("overwrite").parquet(f"{out}/review_quarantine")
-    finally:
-        curated.unpersist()
-    r_written = spark.read.parquet(f"{out}/review").count()
-    r_quarantined = spark.read.parquet(f"{out}/review_quarantine").count()
+    status = F.when(F.col("reason").isNull(), "published").otherwise("quarantine")
+    curate_reviews(review).withColumn("status", status) \
+        .write.mode("overwrite").partitionBy("status").parquet(f"{out}/review")
+    stored = spark.read.schema("reason string, status string").parquet(f"{out}/review")
+    r_written, r_quarantined = stored.agg(F.count_if(F.col("status") == "published"),
+                                          F.count_if(F.col("status") == "quarantine")).first()
     stats.append(("review", r_read, r_written, r_read - r_written - r_quarantined, r_quarantined))
 
     for name in ("reviewer", "checkin"):

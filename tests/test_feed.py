@@ -117,8 +117,9 @@ def test_ingest_counts_and_rerun(spark, which):
         assert r.rows_read == r.rows_written + r.rows_superseded + r.rows_quarantined
     again = ingest_jobs.ingest_source_tables(spark, src, out)
     assert sorted(first.collect()) == sorted(again.collect())
-    q = spark.read.parquet(f"{out}/review_quarantine")
-    assert q.where(F.col("reason").isNull()).count() == 0
+    reviews = spark.read.parquet(f"{out}/review")
+    assert reviews.where((F.col("status") == "quarantine") != F.col("reason").isNotNull()).isEmpty()
+    assert reviews.count() == sum(r.rows_written + r.rows_quarantined for r in first.collect() if r[0] == "review")
 
 
 def test_json_feeds_keep_values_and_set_broken_lines_aside(spark, tmp_path):
