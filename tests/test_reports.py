@@ -1,9 +1,13 @@
 """Catalogue and activity jobs against their reference SQL, on clean and odd tables."""
 
+import os
+
 import pytest
 
+from reviewlens.plans import geo_jobs
 from reviewlens.plans import reports as R
 from reviewlens.plans import text_jobs as T
+from tests.conftest import data_root
 from tests.helpers import compare_with_sql
 
 CASES = [
@@ -101,3 +105,27 @@ def test_influence_solves_the_score_equation(spark):
 def test_influence_of_nobody(spark):
     from reviewlens.operators.reviewers import influence
     assert influence(spark.createDataFrame([], "user_id string, friends string")).count() == 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    (R.active_users, R.ACTIVE_USERS_SQL),
+    (R.active_user_reviews, R.ACTIVE_USER_REVIEWS_SQL),
+    (R.active_user_footprint, R.ACTIVE_USER_FOOTPRINT_SQL),
+    (R.active_user_viewport_map, R.ACTIVE_USER_VIEWPORT_MAP_SQL),
+    (geo_jobs.active_user_county_footprint, geo_jobs.ACTIVE_USER_COUNTY_FOOTPRINT_SQL),
+], ids=lambda v: getattr(v, "__name__", ""))
+def test_very_active_users(spark, job, sql):
+    """The largest tables have a user above the threshold, so these results have rows."""
+    src = os.path.join(data_root(), "sf0.1")
+    found = job(spark, src)
+    assert not found.isEmpty()
+    compare_with_sql(found, src, sql, digits=6)
+
+
+@pytest.mark.parametrize("job", [R.bar_total, R.bar_count_by_state, R.bar_share_by_state, R.bar_state_chart_data,
+                                 R.vegas_niche_places], ids=lambda f: f.__name__)
+def test_businesses_are_filtered_before_they_are_shuffled(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "Relation" in line)
+    above = " ".join(plan[:scan])
+    assert above.rindex("Filter") > above.rindex("Aggregate")
