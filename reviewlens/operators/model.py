@@ -243,6 +243,7 @@ def compare_classifiers(split: DataFrame, seed: int = 10) -> DataFrame:
     elif classes:
         scored["logistic_regression"] = score(test, fit_logistic(train, 1.0, "l2"))
         rows, unseen = assemble_features(train).select("features", "label"), assemble_features(test)
+        rows = sized_for_iterations(rows, rows.count())
         for name, estimator in others.items():
             closed = vector_to_array("probability")[1]
             scored[name] = estimator.fit(rows).transform(unseen).select(
