@@ -8,11 +8,13 @@ escape is half a count for every different byte that followed a context, and the
 last resort is an even chance for all bytes.  The sum of the logarithms is the
 probability of the text, and its negative the length of the compressed text.
 
-The counts come from all training documents.  Contexts that are rarer than one
-in :data:`TRIE_SHARE` bytes are left to shorter ones, which bounds the trie
-whatever the size of the collection.  A word-frequency model over the same
-documents gives a baseline; frequent words, a bounded number as well, are sent
-to the tasks, and rare ones are joined.
+The counts come from all training documents, and every context counts, however
+rare.  The bytes that are frequent after their context, a bounded number, are
+sent to the tasks with their probabilities.  The others are looked up in the
+trie, which is dealt by the last two bytes of the context: all longer contexts
+that a byte can meet on its way down end in the same two bytes.  A
+word-frequency model over the same documents gives a baseline; its frequent
+words are sent to the tasks as well, and rare ones are joined.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reviewlens.llm.arrays import lower_ascii, per_document, sorted_counts, span_hashes, text_blocks, word_spans, worker_cache
 from reviewlens.llm.tables import keep, read_text_table
@@ -35,6 +38,9 @@ WORD_SHARE = 1 << 20
 # Counts a task gathers before it passes them on.
 GATHERED = 4 << 20
 
+# Trie entries a task looks bytes up in at a time, unless one pair of bytes has more.
+TRIE_BLOCK = 1 << 20
+
 END = 0xFF  # ends a text and stands before its first byte; never part of UTF-8
 
 _GRAM, _WORD, _TEXT = 0, 1, 2
@@ -56,15 +62,21 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return grams[coded], offsets + np.arange(n + 1)
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order with the sums of their counts."""
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(counts, first)
+
+
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     gathered: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {_GRAM: [], _WORD: []}
 
     def merged(kind: int) -> None:
-        keys, counts = (np.concatenate(c) for c in zip(*gathered[kind]))
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        gathered[kind] = [(keys[first], np.add.reduceat(counts, first))]
+        gathered[kind] = [_summed(*(np.concatenate(c) for c in zip(*gathered[kind])))]
 
     def rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)),
@@ -133,29 +145,9 @@ class ByteModel:
                 self.entered.append(np.log(np.maximum(above[parent] - ruled_out, 0.5)))
             above = weight
         self.unseen = np.log(max(1, 256 - len(self.keys[0])))
-        # The common cases in one step: a table with one place per hash, where frequent keys win.
-        keys, n = counts[-1]
-        common = np.argsort(n, kind="stable")
-        self.bits = np.uint64(64 - max(10, min(22, int(4 * len(keys)).bit_length())))
-        self.table = np.full(1 << (64 - int(self.bits)), np.iinfo(np.uint64).max, np.uint64)
-        self.value = np.zeros(len(self.table))
-        if len(keys):
-            value = self.count[-1] - self.alone[-1][_find(self.contexts[-1], keys >> np.uint64(8))]
-            place = self._place(keys[common])
-            self.table[place], self.value[place] = keys[common], value[common]
-
-    def _place(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.bits).astype(np.int64)
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each gram's last byte after the others."""
-        place = self._place(grams)
-        out = self.value[place]
-        rest = np.flatnonzero(self.table[place] != grams)
-        out[rest] = self._by_escapes(grams[rest])
-        return out
-
-    def _by_escapes(self, grams: np.ndarray) -> np.ndarray:
         out, waiting = np.zeros(len(grams)), np.arange(len(grams))
         longer = np.full(len(grams), -1)  # the context escaped from
         for k in reversed(range(len(self.keys))):
@@ -177,15 +169,76 @@ class ByteModel:
         return out
 
 
+class FrequentGrams:
+    """Log-probabilities of the frequent grams, given in ascending order of their counts."""
+
+    def __init__(self, keys: np.ndarray, value: np.ndarray):
+        # Most are found in one step: a table with one place per hash, where the most frequent key wins.
+        self.bits = np.uint64(64 - max(10, min(22, int(4 * len(keys)).bit_length())))
+        self.table = np.full(1 << (64 - int(self.bits)), np.iinfo(np.uint64).max, np.uint64)
+        self.table_value = np.zeros(len(self.table))
+        place = self._place(keys)
+        self.table[place], self.table_value[place] = keys, value
+        order = np.argsort(keys)
+        self.keys, self.value = keys[order], np.append(value[order], 0.0)
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.bits).astype(np.int64)
+
+    def log_probability(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural logarithm for every gram, 0 for those not here, and the places of these."""
+        place = self._place(grams)
+        out = self.table_value[place]
+        rest = np.flatnonzero(self.table[place] != grams)
+        at = _find(self.keys, grams[rest])
+        out[rest] = self.value[at]
+        return out, rest[at < 0]
+
+
+def _look_up(shared):
+    """Log-probability of the grams without a count, by the counted ones among the rows.
+
+    Rows arrive sorted by the last two bytes of the context; those of one pair
+    are held together across batches.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def values(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            wanted, counted = keys[n == 0], n > 0
+            found = np.zeros(0)
+            if len(wanted):
+                longer = [_summed(keys[counted] & np.uint64((1 << 8 * (k + 1)) - 1), n[counted])
+                          for k in range(2, ORDER + 1)]
+                found = ByteModel([*shared.value, *longer]).log_probability(wanted)
+            return pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(found)], ["key", "value"])
+
+        gathered, rows, enough = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0, TRIE_BLOCK
+        for batch in batches:
+            gathered.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
+            rows += batch.num_rows
+            if rows > enough:
+                keys, n = (np.concatenate(c) for c in zip(*gathered))
+                pair = keys >> np.uint64(8) & np.uint64(0xFFFF)
+                until = int(np.searchsorted(pair, pair[-1]))
+                if until:
+                    yield values(keys[:until], n[:until])
+                gathered, rows = [(keys[until:], n[until:])], len(keys) - until
+                enough = max(TRIE_BLOCK, 2 * rows)
+        yield values(*(np.concatenate(c) for c in zip(*gathered)))
+    return run
+
+
 def _scorer(shared, name: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = worker_cache()
         if cache.get("byte model", ("",))[0] != name:
-            cache["byte model"] = name, ByteModel(shared.value[0]), *shared.value[1]
+            cache["byte model"] = name, FrequentGrams(*shared.value[0]), *shared.value[1]
         _, model, common, log_count = cache["byte model"]
         for rows, data, offsets in text_blocks(batches):
             grams, first = _grams(data, offsets)
-            score = np.add.reduceat(model.log_probability(grams), first[:-1]) / np.log(10)
+            chance, rare_grams = model.log_probability(grams)
+            score = np.add.reduceat(chance, first[:-1])
+            gram_lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare_grams, first).astype(np.int32)),
+                                                  pa.array(grams[rare_grams].view(np.int64)))
             starts, ends, first_word = word_spans(data, offsets)
             hashes = span_hashes(lower_ascii(data), starts, ends)
             at = _find(common, hashes)
@@ -197,8 +250,8 @@ def _scorer(shared, name: str):
             yield pa.RecordBatch.from_arrays(
                 [rows.column("key"), rows.column("held_out"), pa.array(np.diff(first_word) + 1),
                  pa.array(per_document(at >= 0, first_word)), pa.array(sums[first_word[1:]] - sums[first_word[:-1]]),
-                 lists, pa.array(score)],
-                ["key", "held_out", "n_tokens", "n_common", "common", "rare", "score"])
+                 lists, pa.array(score), gram_lists],
+                ["key", "held_out", "n_tokens", "n_common", "common", "rare", "score", "rare_grams"])
     return run
 
 
@@ -224,38 +277,46 @@ def score_texts(docs: DataFrame, held_out, text: str = "text", key: str = "doc_i
     tokens = n_words + texts
     scale = float(np.log10(tokens + 0.5 * (different + (texts > 0) + 1)))
 
-    # At most TRIE_SHARE contexts of each length, and WORD_SHARE words.
-    order = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("order")
-    trie = (counts.where(F.col("kind") == _GRAM).select("key", "n", order)
-            .select("order", F.expr("key & (shiftleft(1L, 8 * (order + 1)) - 1)").alias("key"), "n")
-            .groupBy("order", "key").agg(F.sum("n").alias("n"))
-            .where((F.col("order") == 0) | (F.col("n") * TRIE_SHARE >= n_bytes)).toArrow())
-    trie_order, keys, n = (trie.column(c).to_numpy() for c in ("order", "key", "n"))
-    by_length = []
-    for k in range(ORDER + 1):
-        own = np.flatnonzero(trie_order == k)
-        own = own[np.argsort(keys[own])]
-        by_length.append((keys[own].view(np.uint64), n[own]))
+    # At most TRIE_SHARE grams and WORD_SHARE words go to all tasks.
+    grams = counts.where(F.col("kind") == _GRAM).select("key", "n")
+    after = F.sum("n").over(Window.partitionBy(F.shiftright("key", 8)))
+    frequent = grams.select("key", "n", (F.log(F.col("n") - 0.5) - F.log(after)).alias("value")).where(
+        F.col("n") * TRIE_SHARE >= n_bytes).toArrow()
+    at = np.argsort(frequent.column("n").to_numpy(), kind="stable")
+    frequent = frequent.column("key").to_numpy().view(np.uint64)[at], frequent.column("value").to_numpy()[at]
     words = counts.where(F.col("kind") == _WORD).select("key", "n")
     common = words.where(F.col("n") * WORD_SHARE >= tokens).toArrow()
     keys, n = common.column("key").to_numpy().view(np.uint64), common.column("n").to_numpy()
     at = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((by_length, (keys[at], np.log10(n[at] + 0.5))))
+    shared = spark.sparkContext.broadcast((frequent, (keys[at], np.log10(n[at] + 0.5))))
 
     kind = dict(rows.dtypes)["key"]
     scored = rows.mapInArrow(_scorer(shared, uuid.uuid4().hex), f"key {kind}, held_out boolean, n_tokens bigint, "
-                             "n_common bigint, common double, rare array<bigint>, score double")
+                             "n_common bigint, common double, rare array<bigint>, score double, "
+                             "rare_grams array<bigint>")
     scored = keep(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     unseen = float(np.log10(0.5))
     known = (scored.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row")
              .agg(F.sum(F.log10(F.col("n") + 0.5) - unseen).alias("gain"), F.count(F.lit(1)).alias("n_rare")))
+
+    # Contexts of no or one byte are few, and every task of the look-up has them.
+    pairs = grams.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    pairs = _summed(pairs.column("key").to_numpy().view(np.uint64), pairs.column("n").to_numpy())
+    short = spark.sparkContext.broadcast([_summed(pairs[0] & np.uint64(0xFF), pairs[1]), pairs])
+    met = scored.select("row", F.explode("rare_grams").alias("key"))
+    pair = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    values = (grams.union(met.select("key").distinct().withColumn("n", F.lit(0).cast("bigint")))
+              .repartition(pair).sortWithinPartitions(pair).mapInArrow(_look_up(short), "key bigint, value double"))
+    by_trie = met.join(values, "key").groupBy("row").agg(F.sum("value").alias("by_trie"))
+
     ending = float(np.log10(texts + 0.5))
     base = (F.col("common") + ending + F.size("rare") * F.lit(unseen) + F.coalesce("gain", F.lit(0.0))
             - F.col("n_tokens") * F.lit(scale))
-    return scored.join(known, "row", "left").select(
+    score = (F.col("score") + F.coalesce("by_trie", F.lit(0.0))) / float(np.log(10))
+    return scored.join(known, "row", "left").join(by_trie, "row", "left").select(
         F.col("key").alias(key), "held_out", "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + F.lit(int(texts > 0))).alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"), base.alias("base_score"), "score")
+        F.lit(tokens).cast("bigint").alias("train_tokens"), base.alias("base_score"), score.alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

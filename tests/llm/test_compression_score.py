@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.llm import compression_score
 from reviewlens.llm.compression_score import END, ORDER, ByteModel, document_scores, score_texts
 
 
@@ -47,7 +48,10 @@ def sample():
     return [(i, t) for i, t in enumerate(texts)] + [(3, "again é"), (None, "x y")]
 
 
-def test_scores_equal_plain_ones(spark):
+@pytest.mark.parametrize("share, block", [(1 << 23, 1 << 20), (40, 1 << 20), (1, 100)])
+def test_scores_equal_plain_ones_however_few_grams_are_frequent(spark, monkeypatch, share, block):
+    monkeypatch.setattr(compression_score, "TRIE_SHARE", share)
+    monkeypatch.setattr(compression_score, "TRIE_BLOCK", block)
     rows = sample()
     df = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n long").repartition(3)
     out = score_texts(df, F.col("doc_id") % 4 == 1).collect()
