@@ -8,7 +8,9 @@
    host's address suffix, and those towards the whole collection's, so a host
    with three pages follows its surroundings and a large one speaks for itself.
 
-The posterior is the product of the three, scaled to one.
+The posterior is the product of the three, scaled to one.  It only compares the
+learnt languages, so a text must also fit the chosen one: its trigrams must be
+about as likely as those of the language's own texts.
 """
 
 from __future__ import annotations
@@ -37,6 +39,10 @@ PRIOR_DOCUMENTS = 20.0
 # Least posterior of an accepted language.
 CONFIDENCE = 0.5
 
+# Where a text stops to fit a language, by its mean log-likelihood per trigram:
+# 0 is the mean of the language's own texts, 1 that of evenly drawn trigrams.
+MISFIT = 0.4
+
 
 def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature of every byte trigram within a document, and each document's first trigram."""
@@ -85,6 +91,11 @@ def train_text_model(labelled: DataFrame, text: str = "text", label: str = "lang
 
 
 def _score(languages: list[str], weights: np.ndarray):
+    chance = np.exp(weights)
+    usual = (chance * weights).sum(axis=0)
+    spread = np.sqrt((chance * (weights - usual) ** 2).sum(axis=0))
+    least = usual + MISFIT * (weights.mean(axis=0) - usual)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(languages)
         for rows, data, offsets in text_blocks(batches, block_bytes=BLOCK_BYTES // 4):  # wide rows per byte
@@ -93,6 +104,10 @@ def _score(languages: list[str], weights: np.ndarray):
             np.cumsum(weights[features], axis=0, out=sums[1:])
             # Neighbouring trigrams share two of three bytes, so each counts for a third.
             score = (sums[first[1:]] - sums[first[:-1]]) / 3
+            # Short texts vary more: one standard error is allowed.
+            independent = np.diff(first)[:, None] / 3
+            fits = score >= independent * least - np.sqrt(independent) * spread - 1e-6
+            fits &= rows.column("letters").to_numpy(zero_copy_only=False).astype(bool)[:, None]
             declared = np.array([d or "" for d in rows.column("declared").to_pylist()], dtype=object)
             named = declared[:, None] == names[None, :]
             if len(names) > 1:
@@ -103,7 +118,8 @@ def _score(languages: list[str], weights: np.ndarray):
             share /= share.sum(axis=1, keepdims=True)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("key"), rows.column("host"), pa.array(list(share), pa.list_(pa.float64())),
-                 pa.array(np.diff(first))], ["key", "host", "evidence", "trigrams"])
+                 pa.array(np.diff(first)), pa.array(list(fits), pa.list_(pa.bool_()))],
+                ["key", "host", "evidence", "trigrams", "fits"])
     return run
 
 
@@ -112,18 +128,20 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], tex
     """``key``, ``host``, ``language``, ``probability`` and ``accepted`` of every row.
 
     ``host`` and ``declared`` are optional columns; rows without them are judged
-    by the other evidence.  A text too short for a trigram is not accepted,
-    whatever its host; nor is one whose best language stays below
-    :data:`CONFIDENCE`.
+    by the other evidence.  A text without letters or too short for a trigram is
+    not accepted, whatever its host; nor is one whose best language stays below
+    :data:`CONFIDENCE`, or that doesn't fit this language (see :data:`MISFIT`).
     """
     languages, weights = model
     none = F.lit(None).cast("string")
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"),
                        F.coalesce(none if host is None else host, F.lit("")).alias("host"),
-                       F.lower(none if declared is None else declared).alias("declared"))
+                       F.lower(none if declared is None else declared).alias("declared"),
+                       F.coalesce(F.col(text).cast("string").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
     evidence = keep(rows.mapInArrow(
         _score(languages, weights),
-        f"key {dict(rows.dtypes)['key']}, host string, evidence array<double>, trigrams bigint"), "language-evidence")
+        f"key {dict(rows.dtypes)['key']}, host string, evidence array<double>, trigrams bigint, "
+        "fits array<boolean>"), "language-evidence")
 
     def shares(frame: DataFrame, *by: str) -> DataFrame:
         return frame.groupBy(*by).agg(*[F.sum(f"l{i}").alias(f"l{i}") for i in range(len(languages))],
@@ -145,14 +163,15 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], tex
     joint = F.expr(f"""transform(evidence, (e, i) -> e * (greatest(h[i] - e, 0) + {PRIOR_DOCUMENTS} * prior[i])
                        / (greatest(h_n - 1, 0) + {PRIOR_DOCUMENTS}))""")
     best = evidence.join(priors, "host", "left").select(
-        "key", "host", "trigrams", F.when(F.col("h").isNull(), F.col("evidence")).otherwise(joint).alias("joint"))
+        "key", "host", "trigrams", "fits", F.when(F.col("h").isNull(), F.col("evidence")).otherwise(joint).alias("joint"))
     best = best.select("*", F.array_max("joint").alias("top"),
                        F.aggregate("joint", F.lit(0.0), lambda a, x: a + x).alias("total"))
     probability = F.col("top") / F.col("total")
+    place = F.array_position("joint", F.col("top")).cast("int") - 1
     return best.select(
         F.col("key").alias(key), F.nullif("host", F.lit("")).alias("host"),
-        F.array(*map(F.lit, languages))[F.array_position("joint", F.col("top")).cast("int") - 1].alias("language"),
-        probability.alias("probability"), ((F.col("trigrams") > 0) & (probability >= CONFIDENCE)).alias("accepted"))
+        F.array(*map(F.lit, languages))[place].alias("language"), probability.alias("probability"),
+        ((F.col("trigrams") > 0) & (probability >= CONFIDENCE) & F.col("fits")[place]).alias("accepted"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,21 @@ def test_host_and_declaration_decide_unclear_texts(spark, sf001):
     df = spark.createDataFrame(rows, "doc_id long, text string, host string, declared string")
     out = {r.doc_id: r for r in identify_languages(df, model, host=F.col("host"), declared=F.col("declared")).collect()}
     assert [out[i].language for i in (0, 100, 101, 102)] == ["fr", "fr", "fr", "de"]
-    assert out[100].accepted and not out[103].accepted and not out[104].accepted
+    assert out[0].accepted and not any(out[i].accepted for i in (100, 101, 102, 103, 104))  # no letters
+
+
+def test_texts_in_no_learnt_language_are_not_accepted(spark, sf001):
+    model = train_text_model(spark.read.parquet(os.path.join(sf001, "documents.parquet")))
+    # Sentences made up for this test.
+    known = ["The weather is nice today and we are going for a walk in the park.",
+             "Heute ist das Wetter schön und wir gehen im Park spazieren."]
+    other = ["Сегодня хорошая погода, и мы идём гулять в парк.", "今日は天気がいいので公園へ散歩に行きます。",
+             "Dzisiaj jest ładna pogoda i idziemy na spacer do parku z dziećmi.",
+             "Tänään on kaunis ilma ja menemme kävelylle puistoon.",
+             "12 345 -- 67,8 %% 99 ## 2024-01-02 +++ 55/77", "x1 == y2 && (z3 || w4) ;; {} [] <> 0x1f"]
+    df = spark.createDataFrame(list(enumerate(known + other)), "doc_id long, text string")
+    out = {r.doc_id: r.accepted for r in identify_languages(df, model).collect()}
+    assert [out[i] for i in range(len(out))] == [True] * len(known) + [False] * len(other)
 
 
 def test_pages_by_all_evidence(spark, sf001):
