@@ -24,24 +24,32 @@ from reviewlens.llm.tables import keep, read_text_table
 from reviewlens.llm.tokens import tokenizer_file
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` (NULL included) isn't in ``unwanted``."""
-    ids = unwanted.select(F.col("doc_id").alias("unwanted_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("unwanted_id")), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number ``row``, as a ``doc_id`` may be NULL or repeated.
+
+    They are written, since numbers given anew could differ.
+    """
+    return keep(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose number isn't in ``unwanted``."""
+    return rows.join(unwanted.select("row").distinct(), "row", "left_anti").drop("row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; a text without letters has none."""
-    found = identify_languages(docs, train_text_model(docs), host=F.col("source"))
-    return _without(docs, found.where(~F.col("accepted")))
+    rows = _numbered(docs)
+    found = identify_languages(rows, train_text_model(rows), key="row", host=F.col("source"))
+    return _without(rows, found.where(~F.col("accepted")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of every group, once if its row is repeated."""
-    groups = keep(near_duplicates(docs).select("doc_id", "component_id"), "near-duplicates")
-    kept = _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    repeated = groups.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    """Keep one document of every group, that with the smallest ``doc_id``; NULL comes last."""
+    rows = _numbered(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = near_duplicates(rows.select("text", place.alias("place")), key="place")
+    return _without(rows, groups.where("place != component_id").select("place.row"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,7 +60,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of the ``benchmark`` table."""
-    return _without(docs, find_items(docs, read_text_table(spark, data_dir, "benchmark")))
+    rows = _numbered(docs)
+    return _without(rows, find_items(rows, read_text_table(spark, data_dir, "benchmark"), key="row"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
