@@ -34,8 +34,8 @@ GRAIN = 4
 TOLERANCE = 0.001
 
 
-def _good_patterns(sizes: np.ndarray, prices: np.ndarray, room: int) -> list[np.ndarray]:
-    """For every size, the pattern worth most that has it, if it is worth more than a sequence.
+def _good_patterns(sizes: np.ndarray, prices: np.ndarray, room: int) -> tuple[list[np.ndarray], float]:
+    """For every size, the pattern worth most that has it, if it is worth more than a sequence; and the most any is worth.
 
     Knapsack by dynamic programming: ``value[w]`` is the most that fits in ``w``.
     The most valuable pattern of all comes first.
@@ -63,17 +63,16 @@ def _good_patterns(sizes: np.ndarray, prices: np.ndarray, room: int) -> list[np.
                 counts[choice[w]] += 1
                 w -= int(sizes[choice[w]])
         found.append(counts)
-    return found
+    return found, float(worth.max())
 
 
-def _first_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> np.ndarray:
-    """A pattern for every size (columns) that together meet the demand, each filled with the largest sizes that fit.
+def _first_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tuple[int, np.ndarray]]:
+    """A pattern for every size that together meet the demand, each filled with the largest sizes that fit.
 
     Each pattern is used until it has met the demand of one size, which later
     patterns leave out; so the patterns are independent of each other.
     """
-    left, open_sizes = demand.astype(float), list(range(len(sizes)))
-    patterns = np.zeros((len(sizes), len(sizes)), np.int64)
+    left, open_sizes, patterns = demand.copy(), list(range(len(sizes))), []
     while open_sizes:
         pattern, free = np.zeros(len(sizes), np.int64), room
         for i in reversed(open_sizes):
@@ -82,29 +81,59 @@ def _first_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> np.ndar
         times = left[used] / pattern[used]
         met = int(used[times.argmin()])
         left = np.maximum(left - times.min() * pattern, 0)
-        patterns[:, met] = pattern
+        patterns.append((met, pattern))
         open_sizes.remove(met)
     return patterns
 
 
+class _Basis:
+    """The patterns in use (columns), one for each size, and the inverse of their matrix.
+
+    All products are element-wise: the linear algebra library behind ``@`` and
+    ``numpy.linalg`` can stand still in a process that has started a JVM.
+    """
+
+    def __init__(self, n: int):
+        self.patterns, self.inverse = np.eye(n, dtype=np.int64), np.eye(n)
+
+    def times(self, column: np.ndarray) -> np.ndarray:
+        return (self.inverse * column).sum(axis=1)
+
+    def replace(self, out: int, pattern: np.ndarray, change: np.ndarray) -> None:
+        step = self.inverse[out] / change[out]
+        self.inverse -= change[:, None] * step
+        self.inverse[out] = step
+        self.patterns[:, out] = pattern
+
+
 def fractional_plan(sizes: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Solve the linear program: patterns (columns), how often to use each, and the price of each size."""
-    patterns = _first_patterns(sizes, demand, room)
-    inverse = np.linalg.inv(patterns)
-    times = np.maximum(inverse @ demand, 0)
-    while found := _good_patterns(sizes, inverse.sum(axis=0), room):
+    """Solve the linear program: patterns (columns), how often to use each, and the price of each size.
+
+    The value of the prices divided by the worth of the best pattern is a lower
+    bound of any plan; the search ends when the plan is within
+    :data:`TOLERANCE` of the best bound seen.
+    """
+    # Slightly uneven demands keep sizes from running out together; steps that
+    # change nothing, and circles of them, can't occur then.
+    uneven = demand * (1 + 1e-7 * np.random.default_rng(1).random(len(demand)))
+    basis, bound, best = _Basis(len(sizes)), 0.0, np.zeros(len(sizes))
+    for met, pattern in _first_patterns(sizes, uneven, room):
+        basis.replace(met, pattern, basis.times(pattern))
+    times = np.maximum(basis.times(uneven), 0)
+    while True:
+        prices = basis.inverse.sum(axis=0)
+        found, most = _good_patterns(sizes, prices, room)
+        if (own := float((prices * demand).sum()) / max(most, 1.0)) > bound:
+            bound, best = own, prices / max(most, 1.0)
+        if not found or times.sum() <= (1 + TOLERANCE) * bound:
+            return basis.patterns, np.maximum(basis.times(demand), 0), best
         for pattern in found:
-            change = inverse @ pattern
+            change = basis.times(pattern)
             if change.sum() <= 1 + TOLERANCE:  # its worth at the prices by now
                 continue
             ratio = np.where(change > 1e-9, times / np.where(change > 1e-9, change, 1), np.inf)
-            out = int(ratio.argmin())
-            step = inverse[out] / change[out]
-            inverse = inverse - np.outer(change, step)
-            inverse[out] = step
-            patterns[:, out] = pattern
-            times = np.maximum(inverse @ demand, 0)
-    return patterns, times, inverse.sum(axis=0)
+            basis.replace(int(ratio.argmin()), pattern, change)
+            times = np.maximum(basis.times(uneven), 0)
 
 
 def plan_patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tuple[np.ndarray, int]]:
@@ -150,8 +179,8 @@ def _cutter(encoder, tokens: int, grain: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = encoder().encode, TaskContext.get().partitionId()
         seen = np.zeros(tokens // grain + 2, np.int64)
-        for rows, _, _ in text_blocks(batches):
-            ids, offsets = encode(rows.column("text").to_pylist())
+        for rows, data, offsets in text_blocks(batches):
+            ids, offsets = encode(data, offsets)
             length = np.diff(offsets)
             count = -(-length // tokens)
             document = np.repeat(np.arange(len(length)), count)
@@ -187,7 +216,7 @@ def _placer(slots: np.ndarray):
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, text: str = "text", key: str = "doc_id",
-                   tokens: int = SEQUENCE_TOKENS, grain: int = GRAIN) -> DataFrame:
+                   tokens: int = SEQUENCE_TOKENS, grain: int = GRAIN, with_ids: bool = True) -> DataFrame:
     """Assign every token of every document to a place in a sequence.
 
     Returns one row per piece of a document: ``key``, ``start`` (the
@@ -195,15 +224,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, text: str
     (little-endian unsigned 32-bit), ``ids_crc32``, ``sequence_id`` and
     ``offset`` within the sequence.  Each document ends with ``end_id``; a NULL
     or empty text is that id alone.  Rows with equal keys are separate
-    documents.  Other columns are ignored.
+    documents.  Other columns are ignored.  Without ``with_ids`` that column,
+    most of the result, is left out.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     schema = (f"key {dict(rows.dtypes)['key']}, start bigint, length bigint, doc_tokens bigint, ids binary, "
               "units bigint, task bigint, nth bigint")
     cut = rows.mapInArrow(_cutter(encoder_factory(spark, tokenizer_path, end_id), tokens, grain), schema)
-    pieces = keep(cut.select("*", F.crc32("ids").alias("ids_crc32"), F.monotonically_increasing_id().alias("piece")),
-                  "document-pieces")
+    numbered = cut.select("*", F.crc32("ids").alias("ids_crc32"), F.monotonically_increasing_id().alias("piece"))
+    pieces = keep(numbered if with_ids else numbered.drop("ids"), "document-pieces")
 
     # Pieces of one length are numbered across tasks: those of earlier tasks come first.
     counts = pieces.groupBy("units", "task").count()
@@ -218,12 +248,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, text: str
               .mapInArrow(_placer(slots), "piece bigint, sequence_id bigint, place bigint"))
     sequence = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return placed.join(pieces, "piece").select(
-        F.col("key").alias(key), "start", "length", "doc_tokens", "ids", "ids_crc32", "sequence_id",
+        F.col("key").alias(key), "start", "length", "doc_tokens", *(["ids"] if with_ids else []), "ids_crc32", "sequence_id",
         F.coalesce(F.sum("length").over(sequence), F.lit(0)).alias("offset"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed sequences."""
-    packed = pack_documents(read_text_table(spark, data_dir, "documents"),
-                            tokenizer_path or tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return packed.drop("ids")
+    return pack_documents(read_text_table(spark, data_dir, "documents"),
+                          tokenizer_path or tokenizer_file("byte_bpe_50k.json"), end_id=0, with_ids=False)

@@ -50,8 +50,8 @@ def _writer(folder: str, encoder, wide: bool, tokens: int):
         waiting, written = np.zeros(0, kind), 0
         with files.open_output_stream(f"{root}/{name}") as out, \
                 pa.ipc.new_file(out, _batch(waiting, tokens).schema) as file:
-            for rows, _, _ in text_blocks(batches):
-                ids, offsets = encode(rows.column("text").to_pylist())
+            for rows, data, offsets in text_blocks(batches):
+                ids, offsets = encode(data, offsets)
                 n = len(offsets) - 1
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("key"), pa.array(np.full(n, shard)), pa.array([f"{folder}/{name}"] * n),

@@ -1,18 +1,19 @@
 """Token ids of whole texts, with the work for repeated words done once.
 
 A tokenizer splits a text at white space before it looks for tokens, so a text
-can be cut there and each piece encoded by itself with the same result.  Most
-pieces are words seen before in the same Python worker, whose ids are kept.
+can be cut there and each piece encoded by itself with the same result.  The
+pieces of many texts are numbered together by Arrow; only pieces that are new
+to the Python worker reach the tokenizer, and the ids of the others are kept.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from reviewlens.llm.arrays import worker_cache
@@ -20,30 +21,47 @@ from reviewlens.llm.arrays import worker_cache
 # Pieces whose ids a worker remembers; it starts afresh when it has more.
 REMEMBERED = 1_000_000
 
-_END = "\0"
-# White space that tokenizers and Python's regular expressions see differently.
-_ODD = re.compile("[\0\x1c-\x1f]")
-_RUN = re.compile(r"\s\s")
-_AROUND_RUNS = re.compile(r"( ?\S*\s\s+\S*)")
+# White-space characters beyond ASCII, in UTF-8.
+WIDE_SPACES = [chr(c).encode() for c in range(128, 0x3001) if chr(c).isspace()]
 
 
-def _cut(text: str) -> list[str]:
-    """Cut a text without runs of white space before each space and around each newline."""
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+def _white(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to white space; ASCII control characters count too."""
+    white = data <= 32
+    for lead in {c[0] for c in WIDE_SPACES}:
+        at = np.flatnonzero(data == lead)
+        for space in (c for c in WIDE_SPACES if c[0] == lead and len(at)):
+            found = at[at <= len(data) - len(space)]
+            for k in range(1, len(space)):
+                found = found[data[found + k] == space[k]]
+            for k in range(len(space)):
+                white[found + k] = True
+    return white
 
 
-def pieces_of(text: str) -> list[str]:
-    """Pieces that give the same ids one by one as the text does in whole."""
-    if _ODD.search(text):
-        return [text]
-    if not _RUN.search(text):
-        return _cut(text)
-    parts = _AROUND_RUNS.split(text)
-    return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else _cut(part))]
+def piece_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where to cut texts so that the pieces give the same ids one by one as the texts do in whole.
+
+    A cut comes before a single space and on both sides of a single newline.
+    Longer runs of white space stay with the words around them.  Every text
+    ends a piece; an empty one has none.
+    """
+    cut = np.zeros(len(data) + 1, bool)
+    if len(data):
+        white = _white(data)
+        single = np.ones(len(data), bool)
+        single[1:] &= ~white[:-1]
+        single[:-1] &= ~white[1:]
+        cut[:-1] = single & (data == 32)
+        newlines = np.flatnonzero(single & (data == 10))
+        cut[newlines] = True
+        cut[newlines + 1] = True
+    cut[offsets] = True
+    return np.flatnonzero(cut)
 
 
 class Encoder:
-    """Encodes lists of texts; ``end_id`` is appended to each."""
+    """Encodes blocks of texts; ``end_id`` is appended to each text."""
 
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
@@ -52,33 +70,42 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes, self.ids = {"": 0, _END: 1}, np.array([self.end_id], np.uint32)
-        self.starts = np.array([0, 0, 1], np.int64)
+        # The end of a text has code 0.
+        self.codes: dict[str, int] = {}
+        self.ids, self.starts = np.array([self.end_id], np.uint32), np.array([0, 1], np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        self.codes.update(zip(pieces, range(len(self.codes), len(self.codes) + len(pieces))))
+        first = len(self.codes) + 1
+        self.codes.update(zip(pieces, range(first, first + len(pieces))))
         self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found])])
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and the offset of each text's first id."""
+    def _codes_of(self, pieces: list[str]) -> np.ndarray:
         if len(self.codes) > REMEMBERED:
             self._forget()
-        pieces, ends = [], []
-        for text in texts:
-            pieces += pieces_of(text or "")
-            pieces.append(_END)
-            ends.append(len(pieces))
         codes = list(map(self.codes.get, pieces))
         if None in codes:
-            self._learn(list({p for p, c in zip(pieces, codes) if c is None}))
+            self._learn([p for p, c in zip(pieces, codes) if c is None])
             codes = list(map(self.codes.__getitem__, pieces))
-        codes = np.array(codes, np.int64)
+        return np.array(codes, np.int64)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and the offset of each text's first id.
+
+        ``data`` are the texts' UTF-8 bytes and ``offsets`` where each begins,
+        with the end of the last.
+        """
+        edges = piece_edges(data, offsets)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1,
+                                       [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+        codes = self._codes_of(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        ends = np.searchsorted(edges, offsets[1:])  # pieces before each text's end
+        codes = np.insert(codes, ends, 0)
         sizes = self.starts[codes + 1] - self.starts[codes]
         total = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(self.starts[codes] - total[:-1], sizes) + np.arange(total[-1])
-        return self.ids[at], total[np.concatenate([[0], np.array(ends, np.int64)])]
+        return self.ids[at], total[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
 
 
 def encoder_factory(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], Encoder]:

@@ -24,7 +24,8 @@ def same_ids(name, texts):
         with open(tokenizer_file(name), encoding="utf-8") as f:
             ENCODERS[name] = Encoder(f.read(), 7), Tokenizer.from_file(tokenizer_file(name))
     encoder, whole = ENCODERS[name]
-    ids, offsets = encoder.encode(texts)
+    parts = [(text or "").encode() for text in texts]
+    ids, offsets = encoder.encode(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]))
     for i, text in enumerate(texts):
         assert ids[offsets[i]:offsets[i + 1]].tolist() == whole.encode(text or "", add_special_tokens=False).ids + [7]
 
@@ -48,14 +49,14 @@ def all_patterns(sizes, room):
 
 
 def test_no_pattern_is_worth_more_than_a_sequence_at_the_final_prices():
-    """By duality the plan is then optimal but for the tolerance."""
+    """By duality no plan needs less than the prices of the demand, which this one meets but for the tolerance."""
     rng = random.Random(6)
     for _ in range(20):
         sizes = np.array(sorted(rng.sample(range(2, 25), 7)))
         demand = np.array([rng.randint(1, 5000) for _ in sizes])
         _, times, prices = fractional_plan(sizes, demand, 24)
-        assert (np.array(all_patterns(sizes, 24)) @ prices).max() <= 1 + 2 * TOLERANCE
-        assert abs(times.sum() - prices @ demand) < 1e-6 * times.sum()
+        assert (np.array(all_patterns(sizes, 24)) @ prices).max() <= 1 + 1e-9
+        assert times.sum() <= (1 + TOLERANCE + 1e-6) * (prices @ demand)
 
 
 def test_patterns_cover_the_demand_near_the_bound():
@@ -98,6 +99,17 @@ def test_packing_places_every_id_once(spark):
     assert len(sequences) * 128 < 1.15 * sum(len(ids) for _, ids in expected)
 
 
+def test_packing_documents_of_many_lengths(spark):
+    """The plan has a row for each of over 240 lengths, in a process that loaded numpy before Spark."""
+    rows = [(i, " b" * (4 * i + i % 3)) for i in range(1, 255)] * 3
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    total = df.selectExpr("sum(char_length(text) div 2 + 1)").first()[0]
+    packed = pack_documents(df, tokenizer_file(FILES[0]), end_id=0, with_ids=False)
+    assert "ids" not in packed.columns
+    used = packed.selectExpr("sum(length)", "count(distinct sequence_id)", "max(offset + length)").first()
+    assert used[0] == total and used[2] <= 1024 and used[1] * 1024 < 1.03 * total
+
+
 def test_files_give_back_every_document(spark, monkeypatch, scratch_dir):
     monkeypatch.setattr(sequence_files, "BATCH_SEQUENCES", 4)  # so that documents cross batches
     rows, df = documents(spark)
