@@ -66,7 +66,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0).drop("ids")
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, with_ids=False)
 
 
 STAGES = [
