@@ -99,7 +99,8 @@ def influence(reviewer: DataFrame, damping: float = 0.85, tolerance: float = 1e-
         if state["change"] is None or state["change"] <= tolerance:
             break
         base = (1 - damping) / n + damping * (state["unlinked"] or 0.0) / n
-        shares = (links.join(scores.select("user_id", (F.col("score") / F.col("links")).alias("share")), "user_id")
+        share = F.try_divide("score", "links").alias("share")  # reviewers without links have none to give
+        shares = (links.join(scores.where("links > 0").select("user_id", share), "user_id")
                   .groupBy(F.col("friend").alias("user_id")).agg(F.sum("share").alias("share")))
         moved = scores.withColumnRenamed("score", "old").drop("change").join(shares, "user_id", "left").withColumn(
             "score", F.lit(base) + damping * F.coalesce("share", F.lit(0.0)))

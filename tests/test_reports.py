@@ -129,3 +129,16 @@ def test_businesses_are_filtered_before_they_are_shuffled(spark, sf0001, job):
     scan = next(i for i, line in enumerate(plan) if "Relation" in line)
     above = " ".join(plan[:scan])
     assert above.rindex("Filter") > above.rindex("Aggregate")
+
+
+@pytest.mark.parametrize("largest_broadcast", ["-1", "10m"])
+def test_influence_sums_to_one_with_either_kind_of_join(spark, sf001, largest_broadcast):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", largest_broadcast)
+    try:
+        rows = R.reviewer_influence(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert abs(sum(r["score"] for r in rows) - 1) < 1e-3
+    lowest = min(r["score"] for r in rows)
+    assert all(abs(r["score"] - lowest) < 1e-9 for r in rows if r["listed_by"] == 0)
