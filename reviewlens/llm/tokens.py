@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
+from itertools import chain, compress, repeat
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ from reviewlens.llm.arrays import worker_cache
 # Pieces whose ids a worker remembers; it starts afresh when it has more.
 REMEMBERED = 1_000_000
 
+# Words that are encoded together.
+JOINED = 64
+
 # White-space characters beyond ASCII, in UTF-8.
 WIDE_SPACES = [chr(c).encode() for c in range(128, 0x3001) if chr(c).isspace()]
 
@@ -42,7 +47,8 @@ def _white(data: np.ndarray) -> np.ndarray:
 def piece_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where to cut texts so that the pieces give the same ids one by one as the texts do in whole.
 
-    A cut comes before a single space and on both sides of a single newline.
+    A cut comes before a single space, on both sides of a single newline, and
+    between a plain letter and a full stop or comma before white space.
     Longer runs of white space stay with the words around them.  Every text
     ends a piece; an empty one has none.
     """
@@ -56,6 +62,9 @@ def piece_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         newlines = np.flatnonzero(single & (data == 10))
         cut[newlines] = True
         cut[newlines + 1] = True
+        stops = np.flatnonzero((data[1:-1] == 46) | (data[1:-1] == 44)) + 1
+        letter = (data[stops - 1] | 32) - np.uint8(97) < 26
+        cut[stops[letter & white[stops + 1]]] = True
     cut[offsets] = True
     return np.flatnonzero(cut)
 
@@ -74,21 +83,44 @@ class Encoder:
         self.codes: dict[str, int] = {}
         self.ids, self.starts = np.array([self.end_id], np.uint32), np.array([0, 1], np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        first = len(self.codes) + 1
-        self.codes.update(zip(pieces, range(first, first + len(pieces))))
-        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in found])])
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and how many each has."""
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return (np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32),
+                np.fromiter(map(len, found), np.int64, len(found)))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for single words with a space before; many together take half the time."""
+        groups = [words[i:i + JOINED] for i in range(0, len(words), JOINED)]
+        ids, sizes = [], []
+        for group, e in zip(groups, self.tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False)):
+            found, n = np.array(e.ids, np.uint32), np.bincount(np.array(e.word_ids, np.int64))
+            if len(n) != len(group):  # the tokenizer sees other words
+                found, n = self._encode_pieces(group)
+            ids.append(found)
+            sizes.append(n)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _learn(self, pieces: list[str], encode: Callable) -> range:
+        """Keep the ids of new pieces; return their codes."""
+        codes = range(len(self.codes) + 1, len(self.codes) + 1 + len(pieces))
+        self.codes.update(zip(pieces, codes))
+        ids, sizes = encode(pieces)
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        return codes
 
     def _codes_of(self, pieces: list[str]) -> np.ndarray:
+        """Codes of different pieces."""
         if len(self.codes) > REMEMBERED:
             self._forget()
-        codes = list(map(self.codes.get, pieces))
-        if None in codes:
-            self._learn([p for p, c in zip(pieces, codes) if c is None])
-            codes = list(map(self.codes.__getitem__, pieces))
-        return np.array(codes, np.int64)
+        codes = np.fromiter(map(self.codes.get, pieces, repeat(0)), np.int64, len(pieces))
+        new = np.flatnonzero(codes == 0).tolist()
+        is_word = [pieces[i][0] == " " and pieces[i][1:].isalpha() for i in new]
+        for own, encode in ((compress(new, is_word), self._encode_words), (compress(new, map(not_, is_word)), self._encode_pieces)):
+            if own := list(own):
+                codes[own] = self._learn([pieces[i] for i in own], encode)
+        return codes
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offset of each text's first id.

@@ -36,7 +36,7 @@ def test_pieces_give_the_ids_of_whole_texts(name):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.sampled_from("aB.'s1é \n\t\r\x0b\x1c\x85\xa0 ́字!?"), max_size=25), max_size=4))
+@given(st.lists(st.text(st.sampled_from("aB.,'s1é \n\t\r\x0b\x1c\x85\xa0 ́字!?"), max_size=25), max_size=4))
 def test_pieces_give_the_ids_of_whole_random_texts(texts):
     for name in FILES:
         same_ids(name, texts)
