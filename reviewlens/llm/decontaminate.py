@@ -21,7 +21,7 @@ from reviewlens.llm.tables import read_text_table
 # One change is allowed for so many characters of an item.
 CHARACTERS_PER_CHANGE = 25
 
-# Shorter items are too common to prove anything and are not looked for.
+# Shorter items must stand in the text unchanged, as whole words.
 MIN_CHARACTERS = 40
 
 # Characters of items that are looked up in one pass over the texts.
@@ -53,9 +53,19 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def changes_allowed(item: str) -> int:
+    return len(item) // CHARACTERS_PER_CHANGE if len(item) >= MIN_CHARACTERS else 0
+
+
+def _whole_words(text: str, begin: int, end: int) -> bool:
+    """Whether no word goes on across either end of a part of the text."""
+    return not (text[begin - 1:begin].isalnum() and text[begin].isalnum()
+                or text[end:end + 1].isalnum() and text[end - 1].isalnum())
+
+
 def _pieces(item: str) -> Iterator[tuple[int, str]]:
     """Pieces of an item with their places: one more than the changes allowed."""
-    n = len(item) // CHARACTERS_PER_CHANGE + 1
+    n = changes_allowed(item) + 1
     edges = [len(item) * i // n for i in range(n + 1)]
     return ((a, item[a:b]) for a, b in zip(edges, edges[1:]))
 
@@ -79,13 +89,17 @@ def _finder(items: list[tuple[object, str]], item_type: pa.DataType):
                 for last, uses in machine.iter(text):
                     for i, place in uses:
                         begin = last + 1 - place  # where the item would begin
-                        if seen.get(i, -1) == begin:
+                        if seen.get(i) == begin:
                             continue
                         seen[i] = begin
                         item = items[i][1]
-                        changes = len(item) // CHARACTERS_PER_CHANGE
+                        changes = changes_allowed(item)
                         if i in best and best[i][0] == 0:
                             continue
+                        if len(item) < MIN_CHARACTERS:
+                            if _whole_words(text, begin, last + 1):
+                                best[i] = 0, last + 1
+                            continue
                         low = max(0, begin - changes)
                         distance, end = best_match(item, text[low:begin + len(item) + changes])
                         if distance <= changes and (i not in best or distance < best[i][0]):
@@ -105,8 +119,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
 
     Returns ``key``, ``item``, the least edit ``distance`` and ``match_end`` (in
     the text with lower case and single spaces).  Items shorter than
-    :data:`MIN_CHARACTERS` characters are not looked for.  Items are sent to the
-    tasks in blocks of bounded size, each with its own pass over the texts, so
+    :data:`MIN_CHARACTERS` characters count only where they stand unchanged and
+    as whole words.  A NULL or empty text contains nothing, and an item without
+    text is nowhere.  Items are sent to the tasks in blocks of bounded size, each with its own pass over the texts, so
     a benchmark may have any size.  Rows with equal keys each count.
     """
     spark = docs.sparkSession
@@ -120,7 +135,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: s
     item_type = pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64()
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().collect()
-        own = [(r["item"], t) for r in own if len(t := plain(r["text"])) >= MIN_CHARACTERS]
+        own = [(r["item"], t) for r in own if (t := plain(r["text"]))]
         if own:
             found = found.union(rows.mapInArrow(_finder(own, item_type), schema))
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "distance", F.col("end").alias("match_end"))

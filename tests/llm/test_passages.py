@@ -83,12 +83,41 @@ def test_items_are_found_with_changes(spark):
             text = text + " " + "".join(item).upper().replace(" ", " \n") + " " + words(rng, 9)
             expected.add((i, i % 12))
         docs.append((i, text))
-    docs += [(500, None), (501, ""), (502, "too short")]
+    docs += [(500, None), (501, ""), (502, "It is Too  short."), (503, "too shortened"), (504, "stoo short"), (505, "too shor")]
+    expected.add((502, 50))
     out = find_items(spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, item_id int"),
                      spark.createDataFrame(items * 2, "item_id int, text string")).collect()
     assert sorted((r.doc_id, r.item_id) for r in out) == sorted(expected)
 
 
+def test_all_matches_equal_plain_edit_distance(spark):
+    """Every document is compared in whole with every item."""
+    rng = random.Random(9)
+    items = [(i, words(rng, n)) for i, n in enumerate([1, 2, 3, 5, 6, 7, 9, 14])] + [(20, "2+2?")]
+    docs = []
+    for i in range(70):
+        item = list(rng.choice(items)[1])
+        for _ in range(rng.choice([0, 0, 1, 2, 3, 5])):
+            item[rng.randrange(len(item))] = rng.choice(["", "x", "yz"])
+        docs.append((i, rng.choice(["", "a", words(rng, 4) + " "]) + "".join(item) + rng.choice(["", "b", ". ", " " + words(rng, 4)])))
+    expected = set()
+    for d, text in docs:
+        text = " ".join(text.lower().split())
+        for i, item in items:
+            if len(item) >= 40:
+                distance = edit_distance(item, text)
+                found = distance <= len(item) // 25
+            else:
+                distance = 0
+                found = any(text.startswith(item, k) and not (item[0].isalnum() and text[k - 1:k].isalnum())
+                            and not (item[-1].isalnum() and text[k + len(item):k + len(item) + 1].isalnum())
+                            for k in range(len(text)))
+            if found:
+                expected.add((d, i, distance))
+    out = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {(r.doc_id, r.item_id, r.distance) for r in out.collect()} == expected and len(expected) > 30
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).count() == 0
