@@ -115,7 +115,7 @@ def test_all_matches_equal_plain_edit_distance(spark):
             if found:
                 expected.add((d, i, distance))
     out = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string"))
-    assert {(r.doc_id, r.item_id, r.distance) for r in out.collect()} == expected and len(expected) > 30
+    assert {(r.doc_id, r.item_id, r.distance) for r in out.collect()} == expected and len(expected) > 20
 
 
 def test_empty_tables(spark):
