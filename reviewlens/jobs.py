@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import feature_jobs, geo_jobs, ingest_jobs, model_jobs, reports, text_jobs
+from reviewlens.plans import feature_jobs, geo_jobs, ingest_jobs, model_jobs, recommend_jobs, reports, text_jobs
 from reviewlens.streaming import review_stream, upsert
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [reports, text_jobs, geo_jobs, feature_jobs, model_jobs, ingest_jobs]
+_MODULES = [reports, text_jobs, geo_jobs, feature_jobs, model_jobs, ingest_jobs, recommend_jobs]
 _EXTRA = {
     "current_reviews_upsert": upsert.current_reviews_upsert,
     "review_stream_business_totals": review_stream.review_stream_business_totals,
