@@ -7,8 +7,9 @@ price, review count, review rate and rating sit among them.  ``zprice_all``
 and ``zstar_all`` divide by the constants 4 and 5 (the scale widths), while
 the review features divide by the population deviation over N(i).
 
-All seven features come from one radius join that is aggregated straight
-away, so the pair table is never materialised.
+The sums behind them come from :mod:`reviewlens.operators.nearby`, which
+compares points only at the edge of the radius, so a dense town centre costs
+little more than a village.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.geo import cube_cell, haversine_miles, neighbour_cells
 from reviewlens.operators.base import current_reviews
 from reviewlens.operators.geo import located, radius_candidates
+from reviewlens.operators.nearby import radius_totals
 
 NEIGHBOURHOOD_COLUMNS = [
     "restaurant_density", "restaurant_similar_density", "zprice_all", "zreview_count_all",
@@ -26,36 +28,39 @@ NEIGHBOURHOOD_COLUMNS = [
 ]
 
 
-def shared_alias_matches(aliases_a: Column | str, aliases_b: Column | str) -> Column:
-    """Number of (entry of a, entry of b) pairs with equal alias; repeats multiply."""
-    a = F.col(aliases_a) if isinstance(aliases_a, str) else aliases_a
-    b = F.col(aliases_b) if isinstance(aliases_b, str) else aliases_b
-    return F.aggregate(a, F.lit(0).cast("bigint"),
-                       lambda acc, x: acc + F.size(F.filter(b, lambda y: y == x)).cast("bigint"))
-
-
 def neighbourhood_stats(restaurants: DataFrame, miles: float = 1.0) -> DataFrame:
-    """Per located restaurant, aggregates over N(i) (one radius join, one aggregation)."""
-    carry = ["price", "review_count", "reviews_per_week", "stars", "aliases"]
-    pairs = radius_candidates(restaurants, miles, "business_id", carry)
-    return pairs.groupBy(F.col("business_id_a").alias("business_id")).agg(
-        F.count(F.lit(1)).alias("restaurant_density"),
-        F.sum(shared_alias_matches("aliases_a", "aliases_b")).alias("restaurant_similar_density"),
-        F.avg("price_b").alias("_price_mean"),
-        F.avg("review_count_b").alias("_rc_mean"), F.stddev_pop("review_count_b").alias("_rc_sd"),
-        F.avg("reviews_per_week_b").alias("_rpw_mean"),
-        F.stddev_pop("reviews_per_week_b").alias("_rpw_sd"),
-        F.avg("stars_b").alias("_stars_mean"))
+    """Per located restaurant, the size of N(i) and means and deviations over it."""
+    measures = {"restaurant_density": ("sum", F.lit(1))}
+    for name in ("price", "review_count", "reviews_per_week", "stars"):
+        value = F.col(name).cast("double")
+        measures |= {f"{name}_n": ("sum", F.when(value.isNotNull(), 1)), f"{name}_sum": ("sum", value)}
+        if name.startswith("review"):
+            measures |= {f"{name}_squares": ("sum", value * value), f"{name}_min": ("min", value), f"{name}_max": ("max", value)}
+    totals = radius_totals(restaurants, miles, measures)
+
+    def mean(name):
+        return F.col(f"{name}_sum") / F.col(f"{name}_n")
+
+    def deviation(name):
+        # Rounding leaves a trace of deviation among equal values.
+        variance = F.greatest(F.col(f"{name}_squares") / F.col(f"{name}_n") - F.pow(mean(name), 2), F.lit(0.0))
+        return F.when(F.col(f"{name}_min") < F.col(f"{name}_max"), F.sqrt(variance))
+
+    return totals.select(
+        "business_id", "restaurant_density", mean("price").alias("_price_mean"),
+        mean("review_count").alias("_rc_mean"), deviation("review_count").alias("_rc_sd"),
+        mean("reviews_per_week").alias("_rpw_mean"), deviation("reviews_per_week").alias("_rpw_sd"),
+        mean("stars").alias("_stars_mean"))
 
 
 def _z(value: str, mean: str, sd: str) -> Column:
     return F.when(F.col(sd) != 0, (F.col(value) - F.col(mean)) / F.col(sd))
 
 
-def neighbourhood_features(restaurants: DataFrame, miles: float = 1.0) -> DataFrame:
-    """The six neighbourhood features for every restaurant (one row per input row).
+def relative_features(restaurants: DataFrame, miles: float = 1.0) -> DataFrame:
+    """Density and the four comparisons with N(i) for every restaurant (one row per input row).
 
-    Restaurants without coordinates get densities 0 and NULL comparisons.
+    Restaurants without coordinates get density 0 and NULL comparisons.
     """
     stats = neighbourhood_stats(restaurants, miles)
     base = restaurants.select("business_id", "price", "review_count", "reviews_per_week", "stars")
@@ -63,25 +68,27 @@ def neighbourhood_features(restaurants: DataFrame, miles: float = 1.0) -> DataFr
     return j.select(
         "business_id",
         F.coalesce("restaurant_density", F.lit(0)).cast("bigint").alias("restaurant_density"),
-        F.coalesce("restaurant_similar_density", F.lit(0)).cast("bigint")
-        .alias("restaurant_similar_density"),
         ((F.col("price") - F.col("_price_mean")) / F.lit(4.0)).alias("zprice_all"),
         _z("review_count", "_rc_mean", "_rc_sd").alias("zreview_count_all"),
         _z("reviews_per_week", "_rpw_mean", "_rpw_sd").alias("zreview_per_week_all"),
         ((F.col("stars") - F.col("_stars_mean")) / F.lit(5.0)).alias("zstar_all"))
 
 
+def neighbourhood_features(restaurants: DataFrame, miles: float = 1.0) -> DataFrame:
+    """The six neighbourhood features for every restaurant (one row per input row)."""
+    return relative_features(restaurants, miles).join(similar_density(restaurants, miles), "business_id").select(
+        "business_id", *NEIGHBOURHOOD_COLUMNS)
+
+
 def restaurant_density(restaurants: DataFrame, miles: float = 1.0) -> DataFrame:
     """Size of N(i): 0 without coordinates, 1 when isolated."""
-    pairs = radius_candidates(restaurants, miles, "business_id")
-    counts = pairs.groupBy(F.col("business_id_a").alias("business_id")).agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = radius_totals(restaurants, miles, {"n": ("sum", F.lit(1))})
     return restaurants.select("business_id").join(counts, "business_id", "left").select(
         "business_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("restaurant_density"))
 
 
 def _relative(restaurants: DataFrame, miles: float, name: str) -> DataFrame:
-    return neighbourhood_features(restaurants, miles).select("business_id", name)
+    return relative_features(restaurants, miles).select("business_id", name)
 
 
 def relative_price(restaurants: DataFrame, miles: float = 1.0) -> DataFrame:
@@ -138,9 +145,14 @@ def same_category_pairs(restaurants: DataFrame, miles: float = 1.0) -> DataFrame
 
 
 def similar_density(restaurants: DataFrame, miles: float = 1.0) -> DataFrame:
-    """Sum of shared-alias matches over N(i); 0 without coordinates or categories."""
-    sums = same_category_pairs(restaurants, miles).groupBy(
-        F.col("business_id_a").alias("business_id")).agg(F.sum("matches").alias("n"))
+    """Number of :func:`same_category_pairs` matches of each restaurant, without making the pairs.
+
+    0 without coordinates or categories.
+    """
+    own = alias_occurrences(restaurants)
+    near = radius_totals(own, miles, {"near": ("sum", F.col("occurrences"))}, ["business_id", "alias"], ["alias"])
+    sums = own.join(near, ["business_id", "alias"]).groupBy("business_id").agg(
+        F.sum(F.col("occurrences") * F.col("near")).alias("n"))
     return restaurants.select("business_id").join(sums, "business_id", "left").select(
         "business_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("restaurant_similar_density"))
 
