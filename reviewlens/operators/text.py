@@ -22,6 +22,9 @@ from reviewlens.operators.base import broadcast_if_small, current_reviews, order
 
 CONTENT_TAGS = ("JJ", "NN", "NNS")   # adjectives and common nouns
 
+# Words that an expression may hold; a lexicon belongs to a language, not to the data.
+LARGEST_LEXICON = 200_000
+
 
 def tokenize(reviews: DataFrame, id_col: str = "review_id", text_col: str = "text") -> DataFrame:
     """One ``(review_id, pos, word)`` row per token of each non-NULL text."""
@@ -103,3 +106,43 @@ def word_ratings(review: DataFrame, lexicon: DataFrame, tags: Sequence[str] = CO
     ratings = words.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars"))
     tagged = tag_words(ratings, lexicon).where(F.col("tag").isin(list(tags)) & ~F.col("is_stop"))
     return tagged.select("word", "reviews", "avg_stars")
+
+
+def content_word_pairs(review: DataFrame, lexicon: DataFrame, tags: Sequence[str] = CONTENT_TAGS) -> DataFrame:
+    """``first_word, second_word, count`` of content words that follow each other in a current review.
+
+    Other words between them don't part them.  The words to leave out are sent
+    along as a set, so a review's words never leave their row.
+    """
+    left_out = lexicon.where(~F.col("tag").isin(list(tags)) | F.col("is_stop")).select("word").distinct().limit(LARGEST_LEXICON + 1)
+    left_out = [r["word"] for r in left_out.collect()]
+    if len(left_out) > LARGEST_LEXICON:
+        raise ValueError(f"more than {LARGEST_LEXICON} words of the lexicon are to be left out")
+    texts = current_reviews(review, ["text"]).where("text is not null")
+    words = F.filter(F.transform(split_tokens("text"), F.lower), lambda w: ~w.isin(["", *left_out]))
+    rows = texts.select(words.alias("words")).where(F.size("words") > 1)
+    pairs = rows.select(F.explode(F.arrays_zip(F.slice("words", F.lit(1), F.size("words") - 1).alias("first_word"),
+                                               F.slice("words", F.lit(2), F.size("words") - 1).alias("second_word"))).alias("pair"))
+    return pairs.select("pair.first_word", "pair.second_word").groupBy("first_word", "second_word").count()
+
+
+def phrases(pairs: DataFrame, least_score: float = 30.0) -> DataFrame:
+    """Pairs that follow each other more often than chance explains, by the log-likelihood ratio.
+
+    Takes counted pairs of words; adds ``score``.  With n pairs in all, r with
+    this first and c with this second word, chance would give r * c / n.
+    """
+    totals = [pairs.groupBy(word).agg(F.sum("count").alias(name)) for word, name in (("first_word", "r"), ("second_word", "c"))]
+    n = pairs.agg(F.sum("count").cast("double").alias("n"))  # a single row
+    known = pairs.join(totals[0], "first_word").join(totals[1], "second_word").crossJoin(F.broadcast(n))
+    k, r, c, n = (F.col(x).cast("double") for x in ("count", "r", "c", "n"))
+    score = F.lit(0.0)
+    for seen, chance in ((k, r * c / n), (r - k, r * (n - c) / n), (c - k, (n - r) * c / n), (n - r - c + k, (n - r) * (n - c) / n)):
+        score += F.when(seen > 0, 2 * seen * F.ln(seen / chance)).otherwise(0.0)
+    return known.withColumn("score", score).where((k * n > r * c) & (F.col("score") > least_score)).select(
+        "first_word", "second_word", "count", "score")
+
+
+def review_phrases(review: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Phrases for a word cloud: :func:`phrases` of the content words of all current reviews."""
+    return phrases(content_word_pairs(review, lexicon))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import text
+from reviewlens.operators import tagging, text
 from reviewlens.plans.reports import CURRENT_REVIEWS_CTE
 from reviewlens.sources.tables import read_table
 
@@ -89,3 +89,30 @@ FROM once o JOIN cur c USING (review_id) LEFT JOIN lexicon l ON o.word = l.word
 WHERE c.stars IS NOT NULL AND coalesce(l.tag, 'NN') IN ('JJ', 'NN', 'NNS') AND NOT coalesce(l.is_stop, false)
 GROUP BY o.word
 """
+
+
+def contextual_word_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the current reviews with its tag, by context where the lexicon doesn't know it."""
+    return tagging.contextual_tags(read_table(spark, data_dir, "review"), read_table(spark, data_dir, "lexicon"))
+
+
+def review_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of content words that follow each other more often than chance explains."""
+    return text.review_phrases(read_table(spark, data_dir, "review"), read_table(spark, data_dir, "lexicon"))
+
+
+REVIEW_PHRASES_SQL = _TOKENS + """,
+w AS (SELECT review_id, pos, lower(t.word) AS word
+      FROM tok t LEFT JOIN lexicon l ON lower(t.word) = l.word
+      WHERE t.word <> '' AND coalesce(l.tag, 'NN') IN ('JJ', 'NN', 'NNS') AND NOT coalesce(l.is_stop, false)),
+p AS (SELECT word AS first_word, lead(word) OVER (PARTITION BY review_id ORDER BY pos) AS second_word FROM w),
+k AS (SELECT first_word, second_word, CAST(count(*) AS DOUBLE) AS k FROM p WHERE second_word IS NOT NULL GROUP BY ALL),
+m AS (SELECT *, sum(k) OVER (PARTITION BY first_word) AS r, sum(k) OVER (PARTITION BY second_word) AS c,
+             sum(k) OVER () AS n FROM k),
+s AS (SELECT *, 2 * (k * ln(k * n / (r * c))
+             + CASE WHEN r > k THEN (r - k) * ln((r - k) * n / (r * (n - c))) ELSE 0 END
+             + CASE WHEN c > k THEN (c - k) * ln((c - k) * n / ((n - r) * c)) ELSE 0 END
+             + CASE WHEN n - r - c + k > 0 THEN (n - r - c + k) * ln((n - r - c + k) * n / ((n - r) * (n - c))) ELSE 0 END)
+             AS score FROM m)
+SELECT first_word, second_word, CAST(k AS BIGINT) AS count, score FROM s WHERE k > r * c / n AND score > 30
+"""
