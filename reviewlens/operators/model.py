@@ -18,10 +18,9 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LogisticRegression, NaiveBayes, RandomForestClassifier)
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -281,50 +280,6 @@ def cross_validation_folds(split: DataFrame, folds: int = 3) -> DataFrame:
         "fold", (F.col("fold_rank") % folds).cast("int"))
 
 
-GRID_PENALTIES = ("l1", "l2")
-GRID_C = (0.01, 0.1, 1.0, 10.0)
-
-
-def tune_logistic(scaled_split: DataFrame, folds: int = 3,
-                  penalties: Sequence[str] = GRID_PENALTIES, cs: Sequence[float] = GRID_C,
-                  columns: Sequence[str] = FEATURES, parallelism: int = 4):
-    """Cross-validated grid search maximising open-class precision, then a refit.
-
-    Returns ``(candidates, best_coefficients, (penalty, C))``; ``candidates``
-    has one row per ``(penalty, C)`` with the mean fold metric and ``is_best``.  Each fold's
-    fit uses ``regParam = 1 / (C * n_fold)`` with the average fold size, and
-    the refit on all training rows uses ``1 / (C * n_train)``.  The first
-    candidate wins a tie.
-    """
-    train = cross_validation_folds(scaled_split, folds)
-    data = assemble_features(train, columns).select("features", "label", "fold")
-    n = data.count()
-    data = sized_for_iterations(data, n).cache()
-    n_fold = n * (folds - 1) / folds
-    # Fold fits only rank candidates, so a looser tolerance suffices there;
-    # the refit of the winner below uses the exact settings.
-    base = _estimator(1.0, "l2", n, max_iter=300, tol=1e-8)
-    grid_pairs = [(p, c) for p in penalties for c in cs]
-    grid = [{base.elasticNetParam: 1.0 if p == "l1" else 0.0, base.regParam: 1.0 / (c * n_fold)}
-            for p, c in grid_pairs]
-    evaluator = MulticlassClassificationEvaluator(
-        labelCol="label", predictionCol="prediction", metricName="precisionByLabel",
-        metricLabel=0.0)
-    cv = CrossValidator(estimator=base, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=parallelism, numFolds=folds)
-    cv_model = cv.fit(data)
-    metrics = list(cv_model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    data.unpersist()
-    p_best, c_best = grid_pairs[best]
-    coefs = fit_logistic(train, c_best, p_best, columns)
-    spark = scaled_split.sparkSession
-    candidates = spark.createDataFrame(
-        [(p, float(c), float(m), i == best) for i, ((p, c), m) in enumerate(zip(grid_pairs, metrics))],
-        "penalty string, C double, mean_open_precision double, is_best boolean")
-    return candidates, coefs, (p_best, c_best)
-
-
 def feature_importance(scaled_split: DataFrame, coefs: dict[str, float],
                        columns: Sequence[str] = FEATURES) -> DataFrame:
     """Coefficient times the population deviation of the scaled test feature."""

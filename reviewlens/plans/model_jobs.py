@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import model as M
+from reviewlens.operators.tuning import tune_logistic
 from reviewlens.plans.feature_jobs import NEIGHBOURHOOD_SQL, REVIEW_HISTORY_SQL
 from reviewlens.session import cut_lineage, output_path
 from reviewlens.sources.restaurants import read_restaurants
@@ -145,12 +146,12 @@ def closure_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _tuned(spark: SparkSession, data_dir: str):
     scaled = cut_lineage(M.standardize(_checkpointed_split(spark, data_dir)))
-    candidates, coefs, best = M.tune_logistic(scaled, folds=3)
+    candidates, coefs, best = tune_logistic(scaled, folds=3)
     return scaled, candidates, coefs, best
 
 
 def tune_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid search over penalty and C by 3-fold open-class precision on scaled features."""
+    """Grid search over penalty, C and intercept scaling by 3-fold open-class precision on scaled features."""
     _, candidates, _, _ = _tuned(spark, data_dir)
     return candidates
 
@@ -174,12 +175,12 @@ def closure_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     base = M.fit_logistic(split.where(~F.col("is_test")), 1.0, "l2")
     base_pred = M.score(split.where(F.col("is_test")), base)
     scaled = cut_lineage(M.standardize(split))
-    _, tuned, (penalty, c) = M.tune_logistic(scaled, folds=3)
+    _, tuned, best = tune_logistic(scaled, folds=3)
     tuned_pred = M.score(scaled.where(F.col("is_test")), tuned)
 
     rows = []
     for name, pred, pen, cval, data, coefs in (("baseline", base_pred, "l2", 1.0, split, base),
-                                               ("tuned", tuned_pred, penalty, c, scaled, tuned)):
+                                               ("tuned", tuned_pred, best.penalty, best.C, scaled, tuned)):
         metrics = M.classification_metrics(pred).first()
         op = M.open_precision(pred).first()["open_precision"]
         weights = M.feature_importance(data, coefs).orderBy(F.col("abs_importance").desc_nulls_last(), "feature")

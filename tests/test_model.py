@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import model as M
+from reviewlens.operators import tuning as T
 from reviewlens.plans import model_jobs as J
 from tests.conftest import data_root
 from tests.helpers import compare_with_sql, duck
@@ -75,6 +76,42 @@ def test_split_law_and_predictions(spark, sf):
     assert len(cm) == 4 and sum(cm.values()) == len(pred)
 
 
+def test_risk_scores_match_the_exact_minimiser(spark, sf, scratch_dir):
+    scores = J.closure_risk_scores(spark, sf, scratch_dir + "/scores").toPandas().set_index("business_id")
+    rows = M.as_double(J.stratified_split(spark, sf).select("business_id", "is_test").join(
+        J.model_input_frame(spark, sf), "business_id")).toPandas().set_index("business_id")
+    assert sorted(scores.index) == sorted(rows.index)
+    train = rows[~rows["is_test"]]
+    w = newton_logistic(train[M.FEATURES].to_numpy(float), train["is_closed"].to_numpy(float), 1.0)
+    exact = 1 / (1 + np.exp(-(rows.loc[scores.index, M.FEATURES].to_numpy(float) @ w[:-1] + w[-1])))
+    assert np.allclose(scores["probability"], exact, rtol=1e-3)
+    assert (scores["prediction"] == (scores["probability"] > 0.5)).all() and (scores["is_test"] == rows.loc[scores.index, "is_test"]).all()
+    assert scores.loc[train.index, "probability"].mean() == pytest.approx(train["is_closed"].mean(), rel=1e-3)
+
+
+def test_all_candidates_reach_their_minimum(spark):
+    """Where the penalised cost is least, its slope is zero, or within the penalty for weights of zero."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 4)) @ rng.normal(size=(4, 4))
+    y = (x @ [1.0, -1, 0, 0.3] + rng.normal(size=300) * 2 + 1 > 0).astype(float)
+    rows = [(v.tolist(), float(t), i % 3) for i, (v, t) in enumerate(zip(x, y))]
+    data = spark.createDataFrame(rows, "features array<double>, label double, fold bigint").repartition(3)
+    models = [(c, fold) for c in T.GRID for fold in (-1, 2)]
+    weights = T.fit_candidates(data, 4, models)
+    used = {-1: np.ones(300, bool), 2: np.arange(300) % 3 != 2}
+    for (candidate, fold), w in zip(models, weights):
+        a = np.hstack([x, np.full((300, 1), candidate.scaling)])[used[fold]]
+        w = np.append(w[:-1], w[-1] / candidate.scaling)  # of the constant feature
+        slope = candidate.C * ((1 / (1 + np.exp(-(a * w).sum(axis=1))) - y[used[fold]])[:, None] * a).sum(axis=0)
+        if candidate.penalty == "l2":
+            assert np.allclose(slope, -w, atol=1e-4)
+        else:
+            zero = np.abs(w) < 1e-9
+            assert (np.abs(slope[zero]) <= 1 + 1e-4).all() and np.allclose(slope[~zero], -np.sign(w[~zero]), atol=1e-4)
+    free = T.fit_candidates(data, 4, [(T.Candidate("l2", 2.0, 1e4), -1)])[0]
+    assert np.allclose(free, newton_logistic(x, y, 2.0), atol=1e-4)
+
+
 def test_metrics_example(spark):
     rows = [(True, True)] * 2 + [(False, True)] + [(True, False)] * 2 + [(False, False)] * 5
     pred = spark.createDataFrame(rows, "is_closed boolean, prediction boolean")
@@ -109,7 +146,7 @@ def test_star_histogram(spark, sf):
 def test_tuning_and_importance(spark):
     sf = os.path.join(data_root(), "sf0.01")
     t = J.tune_closure_model(spark, sf).toPandas()
-    assert len(t) == 8 and t["is_best"].sum() == 1
+    assert len(t) == 56 and t["is_best"].sum() == 1
     imp = J.feature_importance(spark, sf).toPandas()
     assert list(imp["feature"]) == M.FEATURES
     summary = J.closure_model_training(spark, sf).toPandas()
