@@ -7,10 +7,9 @@ by an exact test, so the work grows with the number of true candidates:
 * radius join: points are bucketed into Earth-centred cubes one radius wide;
   one side is expanded to the 27 surrounding cubes and joined on the cube,
   then filtered by the haversine distance;
-* county lookup: each county's bounding box is expanded into grid cells and
-  each of its edges into the latitude bands it spans; a point joins the
-  counties whose box cell it falls in and then only the edges of those
-  counties in its own band, where an eastward ray-crossing test decides.
+* county lookup: each county is covered by grid cells, smaller ones along its
+  boundary; a point in an inner cell has its county at once, and only points in
+  a small cell on a boundary are tested against edges.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.geo import class_of, cube_cell, haversine_miles, linspace, neighbour_cells
-from reviewlens.operators.base import broadcast_if_small
 
 
 def pair_distances(pairs: DataFrame, lat_a: str = "latitude_a", lon_a: str = "longitude_a",
@@ -70,66 +68,110 @@ def radius_pairs(points: DataFrame, miles: float = 1.0, id_col: str = "business_
 
 # --- county lookup -------------------------------------------------------
 
-def county_grid(county_edge: DataFrame, cell_deg: float = 0.25) -> tuple[DataFrame, DataFrame]:
-    """Grid tables of a boundary set: ``(box cells, edge bands)``.
+# Cells on a boundary are cut into so many parts each way.
+CELL_PARTS = 4
 
-    Box cells: ``fips, gx, gy`` for every cell the county's bounding box
-    touches.  Edge bands: ``fips, gy`` plus the edge, for every latitude band
-    the edge spans.  Horizontal edges never cross an eastward ray and are
-    left out.  Both tables grow with the boundary data, not with the points.
-    """
-    edges = (county_edge.where(F.col("lat1") != F.col("lat2"))
-             .select("fips", "lon1", "lat1", "lon2", "lat2").distinct())
+# Degrees by which boundaries are widened, so that rounding can't put a point on the wrong side.
+_MARGIN = 1e-9
+
+
+def _touched_cells(edges: DataFrame, size: float) -> DataFrame:
+    """``fips, x, y`` of the cells of ``size`` degrees that a county's edges run through."""
+    g = F.lit(size)
+    low, high = F.least("lat1", "lat2"), F.greatest("lat1", "lat2")
+    rows = edges.select("*", F.explode(F.sequence(F.floor((low - _MARGIN) / g), F.floor((high + _MARGIN) / g))).alias("y"))
+
+    def longitude_at(lat):  # where the edge has this latitude
+        along = F.try_divide(lat - F.col("lat1"), F.col("lat2") - F.col("lat1"))
+        return F.col("lon1") + along * (F.col("lon2") - F.col("lon1"))
+
+    # The part of the edge within the row; a level edge lies there in whole.
+    ends = [longitude_at(F.greatest(low, F.col("y") * g - _MARGIN)), longitude_at(F.least(high, (F.col("y") + 1) * g + _MARGIN))]
+    level = F.col("lat1") == F.col("lat2")
+    west = F.when(level, F.least("lon1", "lon2")).otherwise(F.least(*ends))
+    east = F.when(level, F.greatest("lon1", "lon2")).otherwise(F.greatest(*ends))
+    columns = F.sequence(F.floor((west - 2 * _MARGIN) / g), F.floor((east + 2 * _MARGIN) / g))
+    return rows.select("fips", F.explode(columns).alias("x"), "y").distinct()
+
+
+def _crossed(lon, lat):
+    """Whether a ray from the point to the east crosses the edge."""
+    return ((F.col("lat1") > lat) != (F.col("lat2") > lat)) & (
+        lon < F.col("lon1") + (lat - F.col("lat1")) * (F.col("lon2") - F.col("lon1")) / (F.col("lat2") - F.col("lat1")))
+
+
+def edge_bands(county_edge: DataFrame, cell_deg: float) -> DataFrame:
+    """``fips, gy`` and the edge, for every row of cells that it spans; level edges are never crossed and left out."""
     g = F.lit(float(cell_deg))
-    boxes = county_edge.groupBy("fips").agg(
+    edges = county_edge.where("lat1 != lat2").select("fips", "lon1", "lat1", "lon2", "lat2").distinct()
+    return edges.select("*", F.explode(F.sequence(F.floor(F.least("lat1", "lat2") / g),
+                                                  F.floor(F.greatest("lat1", "lat2") / g))).alias("gy"))
+
+
+def county_cover(county_edge: DataFrame, cell_deg: float = 0.25) -> DataFrame:
+    """Cells that cover every county: ``fips, gx, gy, fx, fy, inner``.
+
+    A cell that no edge runs through is wholly inside (``inner``) or left out.
+    The others are cut into smaller cells (``fx, fy``, NULL for whole ones) and
+    these judged alike; only the small ones on the boundary are not ``inner``.
+    The table grows with the boundaries, not with the points.
+    """
+    edges = county_edge.select("fips", "lon1", "lat1", "lon2", "lat2").distinct()
+    g, part = float(cell_deg), float(cell_deg) / CELL_PARTS
+    box = edges.groupBy("fips").agg(
         F.min(F.least("lon1", "lon2")).alias("x0"), F.max(F.greatest("lon1", "lon2")).alias("x1"),
         F.min(F.least("lat1", "lat2")).alias("y0"), F.max(F.greatest("lat1", "lat2")).alias("y1"))
-    cells = boxes.select(
-        "fips",
-        F.explode(F.sequence(F.floor(F.col("x0") / g), F.floor(F.col("x1") / g))).alias("gx"),
-        F.sequence(F.floor(F.col("y0") / g), F.floor(F.col("y1") / g)).alias("_gys"),
-    ).select("fips", "gx", F.explode("_gys").alias("gy"))
-    bands = edges.select(
-        "*", F.explode(F.sequence(F.floor(F.least("lat1", "lat2") / g),
-                                  F.floor(F.greatest("lat1", "lat2") / g))).alias("gy"))
-    return cells, bands
+    cells = box.select("fips", F.explode(F.sequence(F.floor(F.col("x0") / g), F.floor(F.col("x1") / g))).alias("x"),
+                       F.sequence(F.floor(F.col("y0") / g), F.floor(F.col("y1") / g)).alias("ys")).select(
+        "fips", "x", F.explode("ys").alias("y"))
+    border = _touched_cells(edges, g)
+    whole = cells.join(border, ["fips", "x", "y"], "left_anti").select(
+        "fips", F.col("x").alias("gx"), F.col("y").alias("gy"), F.lit(None).cast("bigint").alias("fx"),
+        F.lit(None).cast("bigint").alias("fy"), ((F.col("x") + 0.5) * g).alias("lon"), ((F.col("y") + 0.5) * g).alias("lat"))
+    steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(CELL_PARTS) for j in range(CELL_PARTS)])
+    parts = border.select("fips", F.col("x").alias("gx"), F.col("y").alias("gy"), F.explode(steps).alias("step")).select(
+        "fips", "gx", "gy", (F.col("gx") * CELL_PARTS + F.col("step.i")).alias("x"), (F.col("gy") * CELL_PARTS + F.col("step.j")).alias("y"))
+    on_border = _touched_cells(edges, part).withColumn("on_border", F.lit(True))
+    parts = parts.join(on_border, ["fips", "x", "y"], "left").select(
+        "fips", "gx", "gy", F.col("x").alias("fx"), F.col("y").alias("fy"), ((F.col("x") + 0.5) * part).alias("lon"),
+        ((F.col("y") + 0.5) * part).alias("lat"), "on_border")
+    # The middle of an untouched cell stands for all of it.
+    middles = whole.unionByName(parts.where("on_border is null").drop("on_border"))
+    inner = middles.join(edge_bands(county_edge, g), ["fips", "gy"]).where(_crossed(F.col("lon"), F.col("lat"))).groupBy(
+        "fips", "gx", "gy", "fx", "fy").count().where("count % 2 = 1")
+    columns = ["fips", "gx", "gy", "fx", "fy"]
+    return inner.select(*columns, F.lit(True).alias("inner")).unionByName(
+        parts.where("on_border").select(*columns, F.lit(False).alias("inner")))
 
 
 def assign_county(points: DataFrame, county_edge: DataFrame, id_col: str = "business_id",
                   cell_deg: float = 0.25, none: str = "0") -> DataFrame:
-    """Add the county code ``fips`` to every point: odd ray crossings mean inside.
+    """Add the county code ``fips`` to every point.
 
     ``points`` has one row per ``id_col`` with ``latitude`` and ``longitude``;
     every input row comes back with its other columns and ``fips``.  Holes and
-    islands follow from the parity rule.  The smallest code wins an overlap; a
-    point in no county, or with a missing coordinate, gets ``none``.  Polygons
-    crossing the antimeridian must be split by the caller.
-
-    The points pass once through two broadcast joins (candidate counties by
-    grid cell, then those counties' edges in the point's latitude band) and
-    one aggregation per point, which keeps the crossed codes (a list bounded
-    by the boundary's complexity, not by the data) and picks the smallest code
-    crossed an odd number of times.
+    islands count as such.  The smallest code wins an overlap; a point in no
+    county, or with a missing coordinate, gets ``none``.  Polygons crossing the
+    antimeridian must be split by the caller.
+
+    Most points lie in an inner cell of :func:`county_cover` and need no edge.
+    Those near a boundary meet the county's edges in their row of cells: an odd
+    number of crossings means inside.  One aggregation per point keeps the codes
+    (a list bounded by the boundary's complexity) and picks the smallest.
     """
-    cells, bands = county_grid(county_edge, cell_deg)
-    cells = broadcast_if_small(cells.select(
-        F.col("fips").alias("_fips"), F.col("gx").alias("_gx"), F.col("gy").alias("_gy")))
-    bands = broadcast_if_small(bands.select(
-        F.col("fips").alias("_efips"), F.col("gy").alias("_egy"), "lon1", "lat1", "lon2", "lat2"))
+    cover = county_cover(county_edge, cell_deg).select(*[F.col(c).alias(f"_{c}") for c in ("fips", "gx", "gy", "fx", "fy", "inner")])
+    bands = edge_bands(county_edge, cell_deg).select(
+        F.col("fips").alias("_efips"), F.col("gy").alias("_egy"), "lon1", "lat1", "lon2", "lat2")
     keep = points.columns
-    g = F.lit(float(cell_deg))
     x, y = F.col("longitude"), F.col("latitude")
     ok = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
-    pts = points.withColumn("_gx", F.when(ok, F.floor(x / g))).withColumn(
-        "_gy", F.when(ok, F.floor(y / g)))
-    cand = pts.join(cells, ["_gx", "_gy"], "left")
-    crosses = ((F.col("_fips") == F.col("_efips")) & (F.col("_gy") == F.col("_egy"))
-               & ((F.col("lat1") > y) != (F.col("lat2") > y))
-               & (x < F.col("lon1") + (y - F.col("lat1"))
-                  * (F.col("lon2") - F.col("lon1")) / (F.col("lat2") - F.col("lat1"))))
-    crossed = cand.join(bands, crosses, "left")
-    per_point = crossed.groupBy(*keep).agg(
-        F.collect_list(F.when(F.col("_efips").isNotNull(), F.col("_fips"))).alias("_hits"))
+    part = float(cell_deg) / CELL_PARTS
+    places = {"_px": F.floor(x / float(cell_deg)), "_py": F.floor(y / float(cell_deg)), "_pfx": F.floor(x / part), "_pfy": F.floor(y / part)}
+    pts = points.withColumns({name: F.when(ok, place) for name, place in places.items()})
+    near = pts.join(cover, F.expr("_px = _gx and _py = _gy and (_fx is null or _fx = _pfx and _fy = _pfy)"), "left")
+    crossed = near.join(bands, (F.col("_fips") == F.col("_efips")) & (F.col("_gy") == F.col("_egy")) & ~F.col("_inner")
+                        & _crossed(x, y), "left")
+    per_point = crossed.groupBy(*keep).agg(F.collect_list(F.when(F.col("_inner"), F.col("_fips")).otherwise(F.col("_efips"))).alias("_hits"))
     odd = F.filter(F.array_distinct("_hits"),
                    lambda f: F.size(F.filter("_hits", lambda h: h == f)) % 2 == 1)
     return per_point.select(*keep, F.coalesce(F.array_min(odd), F.lit(none)).alias("fips"))

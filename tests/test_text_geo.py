@@ -89,3 +89,27 @@ def test_point_in_polygon_hole_and_island(spark):
          ("null", None, 1.0)], "business_id string, longitude double, latitude double")
     got = dict(geo.assign_county(pts, e).select("business_id", "fips").collect())
     assert got == {"in": "01001", "hole": "0", "island": "02001", "out": "0", "null": "0"}
+
+
+def test_counties_of_any_shape_and_few_points_that_meet_edges(spark):
+    """Made-up counties with slanted sides, one of them with a hole, against a plain crossing test."""
+    import numpy as np
+    rng = np.random.default_rng(8)
+    edges = []
+    for i, (x, y, r) in enumerate([(0.0, 0.0, 1.5), (2.5, 0.3, 1.2), (1.0, 2.0, 0.9), (0.0, 0.0, 0.4)]):
+        angles = np.sort(rng.uniform(0, 2 * np.pi, 9))
+        ring = np.stack([x + r * np.cos(angles), y + r * np.sin(angles)], axis=1)
+        edges += [(f"0{i % 3}", *map(float, a), *map(float, b)) for a, b in zip(ring, np.roll(ring, -1, axis=0))]
+    e = spark.createDataFrame(edges, "fips string, lon1 double, lat1 double, lon2 double, lat2 double")
+    pts = [(i, *map(float, p)) for i, p in enumerate(rng.uniform(-2, 4, (3000, 2)))]
+    want = {}
+    for i, x, y in pts:
+        inside = [f for f in ("00", "01", "02") if sum(
+            (b > y) != (d > y) and x < a + (y - b) * (c - a) / (d - b) for g, a, b, c, d in edges if g == f) % 2]
+        want[i] = min(inside, default="0")
+    df = spark.createDataFrame(pts, "business_id int, longitude double, latitude double")
+    assert dict(geo.assign_county(df, e).select("business_id", "fips").collect()) == want
+    border = geo.county_cover(e).where("not inner").select("fx", "fy").distinct()
+    part = 0.25 / geo.CELL_PARTS
+    meet = df.join(border, (F.floor(F.col("longitude") / part) == F.col("fx")) & (F.floor(F.col("latitude") / part) == F.col("fy"))).count()
+    assert meet < 0.12 * len(pts)
