@@ -131,13 +131,61 @@ def stream_business_totals(spark: SparkSession, source: str, location: str | Non
 
 # --- reviews per day of the event time, with the current version's stars ---
 
-VERSIONS = "review_id string, ingest_ts timestamp_ntz, day date, stars double"
+VERSIONS = "review_id string, ingest_ts timestamp_ntz, day date, stars double, bucket int, batch bigint"
+CHANGES = "day date, reviews bigint, rated bigint, stars double, batch bigint"
 
+# Stored versions are dealt to so many folders by a hash of their review's id.
+VERSION_BUCKETS = 32
 
-def daily_counts(versions: DataFrame) -> DataFrame:
-    """Reviews per day of writing and the mean of their current stars, from all versions seen."""
-    current = latest_by_key(versions, "review_id", "ingest_ts", ["day", "stars"])
-    return current.groupBy("day").agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars"))
+
+def stored_versions(spark: SparkSession, folder: str, buckets: list[int], before: int) -> DataFrame:
+    """Versions of earlier batches in some buckets; no other bucket is read."""
+    rows = spark.createDataFrame([], VERSIONS)
+    for bucket in buckets:
+        path = f"{folder}/bucket={bucket}"
+        if _exists(spark, path):
+            rows = rows.unionByName(spark.read.schema(VERSIONS).option("basePath", folder).parquet(path))
+    return rows.where(F.col("batch") < before)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def day_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """What ``new`` versions change in the days' counts: each comes in, and the version it replaces goes out."""
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select("day", F.lit(sign).alias("reviews"), F.when(F.col("stars").isNotNull(), sign).alias("rated"),
+                           (F.col("stars") * sign).alias("stars"))
+
+    return counted(new, 1).unionByName(counted(old, -1)).groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in ("reviews", "rated", "stars")])
+
+
+def count_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Store the versions that a batch brings, and what they change in the days' counts.
+
+    Both go below ``folder`` under the batch's number.  Only earlier batches are
+    looked at, so a replayed batch stores the same again.
+    """
+    versions, changes = f"{folder}/versions", f"{folder}/changes"
+    session = batch.sparkSession
+    rows = batch.where(F.col("review_id").isNotNull()).select(
+        "review_id", "ingest_ts", F.to_date("date").alias("day"), "stars")
+    own = latest_by_key(rows, "review_id", "ingest_ts").withColumn(
+        "bucket", F.pmod(F.hash("review_id"), F.lit(VERSION_BUCKETS)).cast("int")).persist()
+    buckets = [r["bucket"] for r in own.select("bucket").distinct().collect()]
+    stored = stored_versions(session, versions, buckets, batch_id).join(own.select("review_id"), "review_id", "left_semi")
+    old = latest_by_key(stored, "review_id", "ingest_ts", ["day", "stars"])
+    known = old.select("review_id", F.struct("ingest_ts", "day", "stars").alias("old"))
+    news = own.join(known, "review_id", "left").where("old is null or ingest_ts > old.ingest_ts").persist()
+    day_changes(news, news.where("old is not null").select("old.*")) \
+        .coalesce(1).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+    news.drop("old").withColumn("batch", F.lit(batch_id).cast("bigint")).repartition("bucket").write \
+        .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(versions)
+    news.unpersist()
+    own.unpersist()
 
 
 def stream_daily_counts(spark: SparkSession, source: str, location: str | None = None,
@@ -145,26 +193,22 @@ def stream_daily_counts(spark: SparkSession, source: str, location: str | None =
     """Reviews written per calendar day (event time), late arrivals included.
 
     A later version of a review replaces its day and stars, however late it
-    comes.  So every micro-batch stores the newest version it has of each of
-    its reviews, without the text, under the batch's number (a replayed batch
-    rewrites its own folder), and the days are counted over the newest of all.
+    comes.  Every micro-batch looks up the versions that it replaces, in the
+    buckets of its own reviews only, and stores its versions and the changes
+    they make to the days (:func:`count_batch`).  The counts are the sums of all
+    changes.
     """
     loc = location or stream_location(spark, "daily_counts", source)
-    versions = f"{loc}/versions"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("review_id").isNotNull()).select(
-            "review_id", "ingest_ts", F.to_date("date").alias("day"), "stars")
-        latest_by_key(rows, "review_id", "ingest_ts").write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
-
     query = (read_review_stream(spark, source, max_files_per_trigger).writeStream
              .queryName("review_daily_counts")
              .option("checkpointLocation", f"{loc}/checkpoint")
-             .foreachBatch(write)
+             .foreachBatch(lambda batch, batch_id: count_batch(batch, batch_id, loc))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return daily_counts(spark.read.schema(VERSIONS).parquet(versions))
+    totals = spark.read.schema(CHANGES).parquet(f"{loc}/changes").groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in ("reviews", "rated", "stars")])
+    return totals.where("reviews > 0").select("day", "reviews", F.try_divide("stars", "rated").alias("avg_stars"))
 
 
 def word_counts_aggregate(reviews: DataFrame) -> DataFrame:

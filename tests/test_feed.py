@@ -69,6 +69,27 @@ def test_daily_counts_plan_has_no_python(spark):
     assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
 
 
+def test_a_small_batch_reads_few_versions_and_a_replay_changes_nothing(spark, scratch_dir):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "review_id string, stars double, date string, ingest_ts string").withColumns(
+            {c: F.col(c).cast("timestamp_ntz") for c in ("date", "ingest_ts")})
+
+    def counts():
+        return {str(r["day"]): (r["reviews"], r["stars"]) for r in spark.read.schema(S.CHANGES).parquet(f"{scratch_dir}/changes")
+                .groupBy("day").agg(F.sum("reviews").alias("reviews"), F.sum("stars").alias("stars")).collect() if r["reviews"]}
+
+    S.count_batch(batch(*[(f"r{i}", 3.0, "2020-01-01", "2020-01-02") for i in range(200)]), 0, scratch_dir)
+    edit = batch(("r7", 5.0, "2020-02-01", "2020-02-02"), ("r7", 4.0, "2020-02-01", "2020-02-01"), ("r8", 1.0, "2020-03-01", "2019-01-01"))
+    bucket = edit.select(F.pmod(F.hash("review_id"), F.lit(S.VERSION_BUCKETS))).distinct().collect()
+    looked_at = S.stored_versions(spark, f"{scratch_dir}/versions", [r[0] for r in bucket], 1)
+    assert len(looked_at.inputFiles()) <= 2 and looked_at.count() < 40
+    for _ in range(2):
+        S.count_batch(edit, 1, scratch_dir)
+        assert counts() == {"2020-01-01": (199, 597.0), "2020-02-01": (1, 5.0)}
+    S.count_batch(batch(("r7", None, "2020-01-01", "2020-03-01")), 2, scratch_dir)
+    assert counts() == {"2020-01-01": (200, 597.0)}
+
+
 def test_upsert_batches_idempotent(spark, feed):
     src, root, files = feed
     live = f"{root}/live-upsert"
