@@ -131,7 +131,7 @@ class Encoder:
         edges = piece_edges(data, offsets)
         pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1,
                                        [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
-        codes = self._codes_of(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        codes = self._codes_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())[pieces.indices.to_numpy()]
         ends = np.searchsorted(edges, offsets[1:])  # pieces before each text's end
         codes = np.insert(codes, ends, 0)
         sizes = self.starts[codes + 1] - self.starts[codes]
