@@ -64,13 +64,3 @@ def order_desc(df: DataFrame, by: str = "count", *ties: str) -> DataFrame:
 def top_k(df: DataFrame, k: int, by: str = "count", *ties: str) -> DataFrame:
     """The first ``k`` rows of :func:`order_desc` (a per-partition top-k, then a merge)."""
     return order_desc(df, by, *ties).limit(k)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    Meant for lookup tables (lexicons, boundaries) whose size does not grow
-    with the review feed; counting them is a metadata-sized job.  Above the
-    bound the join falls back to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

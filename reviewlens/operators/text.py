@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import split_tokens
-from reviewlens.operators.base import broadcast_if_small, current_reviews, order_desc, top_k
+from reviewlens.operators.base import current_reviews, order_desc, top_k
 
 CONTENT_TAGS = ("JJ", "NN", "NNS")   # adjectives and common nouns
 
@@ -60,9 +60,9 @@ def tag_words(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
     Lookup is on the lower-cased word; unknown words are tagged ``NN`` and are
     not stop words.
     """
-    lex = broadcast_if_small(lexicon.select(
+    lex = lexicon.select(
         F.col("word").alias("_lex_word"), F.col("tag").alias("_lex_tag"),
-        F.col("is_stop").alias("_lex_stop")).dropDuplicates(["_lex_word"]))
+        F.col("is_stop").alias("_lex_stop")).dropDuplicates(["_lex_word"])
     tagged = counts.join(lex, F.lower(counts["word"]) == lex["_lex_word"], "left")
     return tagged.select(
         *[counts[c] for c in counts.columns],
