@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import features
+from reviewlens.operators import competitors, features, listings
 from reviewlens.plans.reports import CURRENT_REVIEWS_CTE
 from reviewlens.session import output_path
 from reviewlens.sources.restaurants import FLAT_COLUMNS, flatten_restaurants, read_restaurants
@@ -213,3 +213,34 @@ SELECT alias, count(*) AS restaurants, count(*) FILTER (WHERE is_closed) AS clos
        count(*) FILTER (WHERE is_closed) / count(*) AS closed_share
 FROM e WHERE alias IS NOT NULL GROUP BY alias
 """
+
+
+def nearest_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest open restaurants that share a category with each open restaurant."""
+    return competitors.nearest_competitors(read_restaurants(spark, data_dir))
+
+
+NEAREST_COMPETITORS_SQL = """
+WITH r AS (
+  SELECT DISTINCT business_id, coordinates.latitude AS lat, coordinates.longitude AS lon,
+         unnest(list_transform(categories_new, lambda x: x.alias)) AS alias
+  FROM restaurant WHERE NOT is_closed),
+p AS (SELECT * FROM r WHERE alias IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)),
+h AS (
+  SELECT a.business_id, b.business_id AS competitor_id,
+         pow(sin(radians(b.lat - a.lat) / 2), 2)
+         + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2) AS h
+  FROM p a JOIN p b ON a.alias = b.alias AND a.business_id <> b.business_id),
+d AS (
+  SELECT business_id, competitor_id,
+         min(round(2 * 6371000e0 * atan2(sqrt(least(h, 1e0)), sqrt(1 - least(h, 1e0))) / 1609.34e0, 6)) AS miles
+  FROM h GROUP BY 1, 2)
+SELECT business_id, CAST(row_number() OVER (PARTITION BY business_id ORDER BY miles, competitor_id) AS INTEGER) AS rank,
+       competitor_id, miles
+FROM d QUALIFY rank <= 5
+"""
+
+
+def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of listings of one place that every business belongs to."""
+    return listings.duplicate_listings(read_table(spark, data_dir, "business"))
