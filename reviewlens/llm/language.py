@@ -174,19 +174,31 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], tex
         ((F.col("trigrams") > 0) & (probability >= CONFIDENCE) & F.col("fits")[place]).alias("accepted"))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language of every document, from its text and its source."""
+def _page_evidence(pages: DataFrame) -> DataFrame:
+    """``page_id``, visible ``text``, ``host`` and ``declared`` language of web pages."""
+    visible = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
+    in_markup = F.regexp_extract("html", r"""(?i)<html\b[^>]*\blang=["']?([a-z]{2})""", 1)
+    in_address = F.regexp_extract("url", r"(?i)://[^/]+/([a-z]{2})(?:/|$)", 1)
+    return pages.select("page_id", visible.alias("text"), F.regexp_extract("url", r"://([^/:?#]+)", 1).alias("host"),
+                        F.coalesce(F.nullif(in_markup, F.lit("")), in_address).alias("declared"))
+
+
+def collection_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document and every web page, from all evidence that each has.
+
+    A document has its text and its source; a page has its visible text, markup,
+    address and host.  Each row names either a ``doc_id`` or a ``page_id``.
+    """
     docs = read_text_table(spark, data_dir, "documents")
-    return identify_languages(docs, train_text_model(docs), host=F.col("source"))
+    pages = _page_evidence(read_text_table(spark, data_dir, "pages"))
+    rows = docs.select("doc_id", "text", F.col("source").alias("host")).unionByName(pages, allowMissingColumns=True)
+    found = identify_languages(rows.withColumn("of", F.struct("doc_id", "page_id")), train_text_model(docs), key="of",
+                               host=F.col("host"), declared=F.col("declared"))
+    return found.select("of.doc_id", "of.page_id", "host", "language", "probability", "accepted")
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every web page, from its text, markup, address and host."""
-    pages = read_text_table(spark, data_dir, "pages")
-    visible = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
-    in_markup = F.regexp_extract("html", r"""(?i)<html\b[^>]*\blang=["']?([a-z]{2})""", 1)
-    in_address = F.regexp_extract("url", r"(?i)://[^/]+/([a-z]{2})(?:/|$)", 1)
-    rows = pages.select("page_id", visible.alias("text"), F.regexp_extract("url", r"://([^/:?#]+)", 1).alias("host"),
-                        F.coalesce(F.nullif(in_markup, F.lit("")), in_address).alias("declared"))
-    return identify_languages(rows, train_text_model(read_text_table(spark, data_dir, "documents")), key="page_id",
+    return identify_languages(_page_evidence(read_text_table(spark, data_dir, "pages")),
+                              train_text_model(read_text_table(spark, data_dir, "documents")), key="page_id",
                               host=F.col("host"), declared=F.col("declared"))

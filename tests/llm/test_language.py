@@ -1,8 +1,11 @@
 import os
+from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from reviewlens.llm.language import identify_languages, page_languages, train_text_model
+from reviewlens.llm.language import (
+    DECLARED_RIGHT, PRIOR_DOCUMENTS, collection_languages, identify_languages, page_languages, train_text_model)
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -56,3 +59,45 @@ def test_without_rows_or_labels(spark):
     assert identify_languages(df, train_text_model(df)).count() == 0
     some = spark.createDataFrame([(1, "some text", None)], df.schema)
     assert [r.language for r in identify_languages(some, train_text_model(some)).collect()] == ["und"]
+
+
+def test_documents_and_pages_together(spark, sf001):
+    found = collection_languages(spark, sf001)
+    assert found.columns == ["doc_id", "page_id", "host", "language", "probability", "accepted"]
+    for table, key in (("documents", "doc_id"), ("pages", "page_id")):
+        rows = spark.read.parquet(os.path.join(sf001, f"{table}.parquet"))
+        assert found.where(f"{key} is not null").select(key).exceptAll(rows.select(key)).isEmpty()
+        assert found.where(f"{key} is not null").count() == rows.count()
+
+
+def test_posterior_equals_a_plain_fusion(spark, sf001):
+    """The fusion of all evidence, worked out row by row from the learnt weights."""
+    languages, weights = train_text_model(spark.read.parquet(os.path.join(sf001, "documents.parquet")))
+    texts = ["the house", "das Haus und", "la maison", "de la", "en", "sol", "ab"]  # made up for this test
+    hosts = ["a.example.fr", "b.example.fr", "c.example.de", "example", None]
+    rows = [(i, texts[i % 7], hosts[i % 5], [None, "de", "fr", "xx"][i % 4]) for i in range(90)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, host string, declared string")
+
+    def scaled(x):
+        return np.array(x) / np.sum(x)
+
+    evidence, by_host, by_suffix = {}, defaultdict(list), defaultdict(list)
+    for i, text, host, declared in rows:
+        data, score = text.lower().encode(), np.zeros(len(languages))
+        for k in range(len(data) - 2):
+            score += weights[int.from_bytes(data[k:k + 3], "big") * 2654435761 % 2 ** 32 >> 19] / 3
+        if declared in languages:
+            score += [np.log(DECLARED_RIGHT if name == declared else (1 - DECLARED_RIGHT) / (len(languages) - 1)) for name in languages]
+        evidence[i] = scaled(np.exp(score))
+        if len(data) > 2:
+            by_host[host or ""].append(evidence[i])
+            by_suffix[(host or "").rpartition(".")[2] if "." in (host or "") else ""].append(evidence[i])
+    everything = [e for group in by_host.values() for e in group]
+    overall = (np.sum(everything, axis=0) + 1) / (len(everything) + len(languages))
+    out = {r.doc_id: r for r in identify_languages(df, (languages, weights), host=F.col("host"), declared=F.col("declared")).collect()}
+    for i, _, host, _ in rows:
+        near = by_suffix[host.rpartition(".")[2] if host and "." in host else ""]
+        prior = (np.sum(near, axis=0) + PRIOR_DOCUMENTS * overall) / (len(near) + PRIOR_DOCUMENTS)
+        others = np.maximum(np.sum(by_host[host or ""], axis=0) - evidence[i], 0)
+        joint = scaled(evidence[i] * (others + PRIOR_DOCUMENTS * prior))
+        assert out[i].language == languages[joint.argmax()] and abs(out[i].probability - joint.max()) < 1e-9
