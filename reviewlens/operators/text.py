@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import split_tokens
 from reviewlens.operators.base import current_reviews, order_desc, top_k
+from reviewlens.session import cut_lineage
 
 CONTENT_TAGS = ("JJ", "NN", "NNS")   # adjectives and common nouns
 
@@ -120,9 +121,10 @@ def content_word_pairs(review: DataFrame, lexicon: DataFrame, tags: Sequence[str
         raise ValueError(f"more than {LARGEST_LEXICON} words of the lexicon are to be left out")
     texts = current_reviews(review, ["text"]).where("text is not null")
     words = F.filter(F.transform(split_tokens("text"), F.lower), lambda w: ~w.isin(["", *left_out]))
-    rows = texts.select(words.alias("words")).where(F.size("words") > 1)
-    pairs = rows.select(F.explode(F.arrays_zip(F.slice("words", F.lit(1), F.size("words") - 1).alias("first_word"),
-                                               F.slice("words", F.lit(2), F.size("words") - 1).alias("second_word"))).alias("pair"))
+    # No filter on the words: it would split every text a second time.
+    n = F.greatest(F.size("words") - 1, F.lit(0))
+    pairs = texts.select(words.alias("words")).select(F.explode(F.arrays_zip(
+        F.slice("words", F.lit(1), n).alias("first_word"), F.slice("words", F.lit(2), n).alias("second_word"))).alias("pair"))
     return pairs.select("pair.first_word", "pair.second_word").groupBy("first_word", "second_word").count()
 
 
@@ -130,8 +132,10 @@ def phrases(pairs: DataFrame, least_score: float = 30.0) -> DataFrame:
     """Pairs that follow each other more often than chance explains, by the log-likelihood ratio.
 
     Takes counted pairs of words; adds ``score``.  With n pairs in all, r with
-    this first and c with this second word, chance would give r * c / n.
+    this first and c with this second word, chance would give r * c / n.  The pairs
+    are read four times, so they are stored first.
     """
+    pairs = cut_lineage(pairs)
     totals = [pairs.groupBy(word).agg(F.sum("count").alias(name)) for word, name in (("first_word", "r"), ("second_word", "c"))]
     n = pairs.agg(F.sum("count").cast("double").alias("n"))  # a single row
     known = pairs.join(totals[0], "first_word").join(totals[1], "second_word").crossJoin(F.broadcast(n))

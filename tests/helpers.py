@@ -55,3 +55,14 @@ def assert_same_rows(actual, expected, ordered=False):
 def compare_with_sql(df, data_dir, sql, ordered=False, digits=9):
     con = duck(data_dir)
     assert_same_rows(rows_of_spark(df, digits), rows_of_duck(con, sql, digits), ordered)
+
+
+def counting_reads(df):
+    """``df`` and an accumulator of the rows that have been worked out for it."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(run, df.schema), seen

@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from reviewlens.operators import text
 from reviewlens.operators.tagging import GapTagger, contextual_tags
 from reviewlens.plans import text_jobs
 from tests.conftest import data_root
-from tests.helpers import compare_with_sql
+from tests.helpers import compare_with_sql, counting_reads
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -19,6 +20,20 @@ def test_phrases_match_sql(spark, which):
     compare_with_sql(found, src, text_jobs.REVIEW_PHRASES_SQL, digits=6)
 
 
+def test_phrases_split_texts_once(spark):
+    pairs, seen = counting_reads(spark.createDataFrame(
+        [("ice", "cream", 40), ("hot", "dog", 40), ("hot", "cream", 1)], "first_word string, second_word string, count long"))
+    assert {r["first_word"] for r in text.phrases(pairs).collect()} == {"ice", "hot"}
+    assert seen.value == 3
+
+    review = spark.createDataFrame([("r1", "Ice cream, the ICE cream", 1), ("r2", "ice", 1), ("r3", "the", 1), ("r4", "", 1), ("r5", None, 1)],
+                                   "review_id string, text string, ingest_ts int")
+    lexicon = spark.createDataFrame([("the", "DT", True)], "word string, tag string, is_stop boolean")
+    found = text.content_word_pairs(review, lexicon)
+    assert {tuple(r) for r in found.collect()} == {("ice", "cream", 2), ("cream", "ice", 1)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_gaps_get_the_most_likely_tags():
     rng = np.random.default_rng(1)
     chance = np.log(rng.dirichlet(np.ones(5), 5))
