@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from reviewlens.operators import competitors
 from reviewlens.operators.competitors import nearest_competitors
 from reviewlens.operators.listings import duplicate_listings
 from reviewlens.plans import feature_jobs as J
@@ -40,6 +41,22 @@ def test_competitors_at_all_scales(spark):
     assert nearest_competitors(df.where("false")).count() == 0
 
 
+def test_competitors_rank_few_places(spark, monkeypatch):
+    """Made-up town of evenly spread restaurants: each ranks those near it, not all in the cubes around."""
+    rng = random.Random(7)
+    rows = [(f"b{i:04}", 36 + rng.random() * 0.2, -115 + rng.random() * 0.2, ["a"], False) for i in range(1500)]
+    ranked = []
+
+    def first(rows, n, by, *order, original=competitors._first):
+        if order == ("miles", "competitor_id") and by != ["business_id"]:
+            ranked.append(rows.count())
+        return original(rows, n, by, *order)
+    monkeypatch.setattr(competitors, "_first", first)
+    df = spark.createDataFrame(rows, "business_id string, latitude double, longitude double, aliases array<string>, is_closed boolean")
+    assert nearest_competitors(df).count() == 5 * len(rows)
+    assert len(ranked) == 1 and 6 * len(rows) <= ranked[0] < 60 * len(rows)
+
+
 def one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a
