@@ -30,9 +30,10 @@ def connected_components(pairs: DataFrame, store: Callable[[DataFrame], DataFram
 
     Alternates two linking steps until the pairs are stars around the smallest
     nodes, which takes a number of rounds that grows with the logarithm of the
-    longest path.  ``store`` writes every round to the shared folder.
+    longest path.  ``store`` writes the pairs and every round to the shared folder:
+    a round reads them many times, and would repeat the search for them as often.
     """
-    pairs, before = pairs.toDF("a", "b").where("a != b"), None
+    pairs, before = store(pairs.toDF("a", "b").where("a != b")), None
     while True:
         pairs = store(_smaller_to_smallest(_to_smallest_neighbour(pairs)).where("a != b").distinct())
         now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -7,10 +7,11 @@ import pytest
 
 from reviewlens.operators import competitors
 from reviewlens.operators.competitors import nearest_competitors
+from reviewlens.operators.components import connected_components
 from reviewlens.operators.listings import duplicate_listings
 from reviewlens.plans import feature_jobs as J
 from tests.conftest import data_root
-from tests.helpers import compare_with_sql
+from tests.helpers import compare_with_sql, counting_reads
 from tests.test_nearby import miles_between
 
 
@@ -57,6 +58,12 @@ def test_competitors_rank_few_places(spark, monkeypatch):
     assert len(ranked) == 1 and 6 * len(rows) <= ranked[0] < 60 * len(rows)
 
 
+def test_components_work_out_their_pairs_once(spark):
+    pairs, seen = counting_reads(spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long"))
+    assert {r["component"] for r in connected_components(pairs).collect()} == {0}
+    assert seen.value == 20
+
+
 def one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a
