@@ -100,7 +100,7 @@ def mix(keys: np.ndarray) -> np.ndarray:
 def _powers(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept for later blocks."""
     cache = worker_cache()
-    if len(cache.get(base, ())) < n:
+    if base not in cache or len(cache[base]) < n:
         out = np.full(max(n, 1 << 16), base, np.uint64)
         out[0] = 1
         cache[base] = np.multiply.accumulate(out)
